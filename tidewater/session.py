@@ -52,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder, a cluster session without one is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
