@@ -10,13 +10,17 @@ FROM topic_routes ORDER BY kafka_topic
 """
 
 LATE_EVENT_PROFILE_SQL = """
+WITH late AS (
+  SELECT event_ts, source_file,
+         CAST(trunc((epoch_us(file_modified) - epoch_us(event_ts)) / 1000000.0) AS BIGINT) AS lateness_s
+  FROM network_events WHERE event_ts IS NOT NULL)
 SELECT CAST(event_ts AS DATE) AS event_date,
        COUNT(*) AS rows,
-       COUNT(*) FILTER (WHERE epoch_us(file_modified) - epoch_us(event_ts) > 3600 * 1000000) AS late_1h,
-       COUNT(*) FILTER (WHERE epoch_us(file_modified) - epoch_us(event_ts) > 86400 * 1000000) AS late_1d,
-       MAX(CAST(trunc((epoch_us(file_modified) - epoch_us(event_ts)) / 1000000.0) AS BIGINT)) AS max_lateness_s,
+       COUNT(*) FILTER (WHERE lateness_s > 3600) AS late_1h,
+       COUNT(*) FILTER (WHERE lateness_s > 86400) AS late_1d,
+       MAX(lateness_s) AS max_lateness_s,
        COUNT(DISTINCT source_file) AS files
-FROM network_events WHERE event_ts IS NOT NULL GROUP BY 1
+FROM late GROUP BY 1
 """
 
 RAW_EVENT_HEALTH_SQL = """
