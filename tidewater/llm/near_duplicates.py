@@ -25,7 +25,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import arrays
@@ -37,8 +37,10 @@ K = 32
 SHARED = 14
 #: Lists up to this length are joined with themselves; longer ones go through a pivot.
 LONG_LIST = 32
+#: Lists of differences are joined up to this number of pairs for each of their entries.
+PAIRS_FOR_EACH = 32
 #: Once the long lists hold no more pairs than this for each document, they are joined as well.
-PAIRS_AT_ONCE = 4
+PAIRS_AT_ONCE = 2
 #: Rounds of pivots; what is left then is joined in full, however long the lists.
 MAX_ROUNDS = 12
 
@@ -121,13 +123,33 @@ def _inverted_lists(entries: DataFrame, percent: int) -> DataFrame:
             .select("key", "id", "size", "weight"))
 
 
+def _distinct_lists(lists: DataFrame) -> DataFrame:
+    """One key for all lists that hold the same members; a changed word alters several shingles at once.
+
+    ``lists`` has one row for each key with ``same``, a hash of its members.
+    """
+    others = [c for c in lists.columns if c not in ("key", "same")]
+    return lists.groupBy("same", *others).agg(F.min("key").alias("key")).drop("same")
+
+
+def _members(*columns: str) -> Column:
+    """A hash of a list's members, whatever their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("same")
+
+
 def _pairs(left: DataFrame, right: DataFrame, percent: int, ordered: bool) -> DataFrame:
     """Pairs (a, b), a < b, of entries that share a list and whose sizes allow a link.
 
-    ``ordered`` says that both sides hold the same entries, so that one order is enough.
+    ``ordered`` says that both sides hold the same entries, so that one order is
+    enough.  ``apart``, if there, counts the differences from a common pivot: two
+    documents differ at least by the difference of these.
     """
+    with_pivot = "apart" in left.columns
     left, right = left.alias("l"), right.alias("r")
     fits = F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * percent
+    if with_pivot:
+        fits = fits & (F.abs(F.col("l.apart") - F.col("r.apart")) * (100 + percent)
+                       <= (F.col("l.size") + F.col("r.size")) * (100 - percent))
     order = F.col("l.id") < F.col("r.id") if ordered else F.col("l.id") != F.col("r.id")
     return left.join(right, (F.col("l.key") == F.col("r.key")) & order & fits).select(
         F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
@@ -163,7 +185,8 @@ def _around_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     A + R places.  If x is linked to y but not to the pivot, they have over
     (percent A + 100 R) / (100 + percent) of the differences of y in common.  So y can leave out that many of its most
     frequent differences and still meet x, which leaves the rare ones.  This
-    holds for both if neither is linked to the pivot; otherwise x shows all.
+    holds for both if neither is linked to the pivot; otherwise x shows all,
+    unless it is too far from the pivot to be linked to what is near it.
     """
     pivots = lists.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("top")).select(
         "key", F.col("top.id").alias("pivot"))
@@ -177,21 +200,26 @@ def _around_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
         .withColumn("linked", (F.col("of") - fewer) * 100 >= (F.col("of") + more) * percent)
         .withColumn("rare", more + fewer - F.floor((more * percent + fewer * 100) / (100 + percent))))
     links = compared.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-    shown = compared.select("pivot", "id", "size", "weight", "linked", "rare",
+    # y has at most size * 100 / percent shingles, and differs from the pivot as little as a link allows
+    reach = (more + fewer) * (100 + percent) <= (100 - percent) * (F.col("size") * (1 + 200 / percent) + F.col("of"))
+    shown = compared.select("pivot", "id", "size", "weight", "linked", "rare", (more + fewer).alias("apart"),
+                            (~F.col("linked") & reach).alias("reach"),
                             F.explode(F.concat("more", F.transform("fewer", lambda v: -v - 1))).alias("value"))
-    shown = shown.select(F.xxhash64("pivot", "value").alias("key"), "pivot", "id", "size", "weight", "linked", "rare")
+    shown = shown.select(F.xxhash64("pivot", "value").alias("key"), "pivot", "id", "size", "weight", "linked", "rare",
+                         "apart", "reach")
     often = shown.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("pivot", "id")
     alone = F.col("size_of_own") - F.count("*").over(own)   # differences that no other member shows come first
     ranked = (shown.withColumn("size_of_own", F.count("*").over(own)).join(often, ["key"])
               .withColumn("first", F.row_number().over(own.orderBy("n", "key")) + alone <= F.col("rare"))
-              .where("first or not linked"))
-    near, far, first = F.count_if("linked"), F.count_if(~F.col("linked")), F.count_if(~F.col("linked") & F.col("first"))
+              .where("first or reach"))
+    near, far, first = F.count_if("linked"), F.count_if("reach"), F.count_if(~F.col("linked") & F.col("first"))
     use = ranked.groupBy("key").agg(
         (near > 0).alias("near"), (near * far + first * (first - 1) / 2).alias("pairs"),
-        (near + far).alias("length")).where("pairs > 0")
-    rest = ranked.select("key", "id", "size", "weight", "linked", "first").join(use, "key").where("near or first")
-    return links, rest.withColumn("long", F.col("pairs") > F.col("length") * LONG_LIST)
+        F.count("*").alias("length"), _members("pivot", "id", "first")).where("pairs > 0")
+    rest = ranked.select("key", "id", "size", "weight", "linked", "first", "apart", "reach").join(
+        _distinct_lists(use), "key").where("near or first")
+    return links, rest.withColumn("long", F.col("pairs") > F.col("length") * PAIRS_FOR_EACH)
 
 
 def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
@@ -205,8 +233,8 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85
     entries = saved(sketched.where("size > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     lists = saved(_inverted_lists(entries, percent))
-    lengths = lists.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    lists = lists.join(lengths, "key")
+    lengths = lists.groupBy("key").agg(F.count("*").alias("length"), _members("id")).where("length > 1")
+    lists = lists.join(_distinct_lists(lengths), "key")
     short = lists.where(F.col("length") <= LONG_LIST)
     pairs = saved(_likely(_pairs(short, short, percent, True), entries, percent))
     long_lists = saved(lists.where(F.col("length") > LONG_LIST).drop("length"))
@@ -224,9 +252,8 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85
         open_pairs = rest.where("long").agg(F.sum(F.col("pairs") / F.col("length"))).first()[0] or 0
         last = left == 1 or open_pairs <= enough
         now = rest if last else rest.where("not long")
-        far = now.where("not linked")
-        first = far.where("first")
-        near = _pairs(first, first, percent, True).unionByName(_pairs(now.where("linked"), far, percent, False))
+        first = now.where("first and not linked")
+        near = _pairs(first, first, percent, True).unionByName(_pairs(now.where("linked"), now.where("reach"), percent, False))
         links.append(_linked(_likely(near, entries, percent), sets, percent))
         if last:
             break
