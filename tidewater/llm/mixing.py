@@ -16,6 +16,8 @@ from tidewater.llm.saved import saved
 
 #: Each level of the histogram splits a bucket into 2**12; five levels tell all 60-bit hashes apart.
 LEVEL_BITS, LEVELS = 12, 5
+#: Tables of sources with more rows than this are joined without a broadcast.
+MANY_SOURCES = 100_000
 #: Attempts to fill a budget, and the share of a target that may stay open before the last.
 STEPS, NEAR = 4, 0.001
 
@@ -62,6 +64,14 @@ def _key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
+def _beside(table: DataFrame) -> DataFrame:
+    """A table of sources for joins with documents: broadcast if its number of rows is proven small.
+
+    So the documents of a large source stay spread over all tasks.
+    """
+    return F.broadcast(table) if table.count() <= MANY_SOURCES else table
+
+
 def _thresholds(docs: DataFrame, budgets: DataFrame, last: bool) -> DataFrame:
     """For each budget (key, left): the hash below which documents use it up, and what is left then.
 
@@ -71,7 +81,7 @@ def _thresholds(docs: DataFrame, budgets: DataFrame, last: bool) -> DataFrame:
     plan = budgets.withColumn("threshold", F.lit(0).cast("bigint")).withColumn("open", F.col("left") > 0)
     for level in range(1, LEVELS + 1):
         shift = LEVEL_BITS * (LEVELS - level)
-        found = docs.join(plan.where("open").select("key", "threshold", "left"), "key")
+        found = docs.join(_beside(plan.where("open").select("key", "threshold", "left")), "key")
         if level > 1:
             found = found.where(F.shiftright("hash", shift + LEVEL_BITS) == F.shiftright("threshold", shift + LEVEL_BITS))
         filled = found.groupBy("key", "left", F.shiftright("hash", shift).alias("bucket")).agg(
@@ -120,7 +130,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, most: float = 3.0) -> DataFram
         last = step == STEPS - 1        # then a document may also go a little beyond the budget
         limit = F.col("left") * (2 if last else 1) if step else F.lit(float("inf"))
         plan = saved(plan.withColumn("limit", limit))
-        rest = docs.join(plan.where("left > 0").select("key", "limit", "steps"), "key").where(
+        rest = docs.join(_beside(plan.where("left > 0").select("key", "limit", "steps")), "key").where(
             (F.col("size") <= F.col("limit")) & ~_taken(F.col("steps"))).select("key", "hash", "size")
         found = _thresholds(rest, plan.select("key", "left"), last)
         plan = plan.drop("left").join(found, "key").withColumn("steps", F.concat("steps", F.array(
@@ -143,6 +153,6 @@ def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     source and hash, as repeated rows do, are taken together.  Reruns agree.
     """
     plan = plan.withColumnRenamed("key", "_key")
-    out = docs.withColumn("_key", _key(F.col("source"))).join(plan, "_key")
+    out = docs.withColumn("_key", _key(F.col("source"))).join(_beside(plan), "_key")
     return out.withColumn("copies", (F.col("whole") + _taken(F.col("steps")).cast("int")).cast("int")).drop(
         "_key", "whole", "steps")

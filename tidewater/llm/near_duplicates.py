@@ -36,9 +36,9 @@ K = 32
 #: Of 32 values of a union whose similarity is 0.85, fewer than 14 are shared once in 10**8 pairs.
 SHARED = 14
 #: Lists up to this length are joined with themselves; longer ones go through a pivot.
-LONG_LIST = 32
+LONG_LIST = 24
 #: Lists of differences are joined up to this number of pairs for each of their entries.
-PAIRS_FOR_EACH = 32
+PAIRS_FOR_EACH = 24
 #: Once the long lists hold no more pairs than this for each document, they are joined as well.
 PAIRS_AT_ONCE = 2
 #: Rounds of pivots; what is left then is joined in full, however long the lists.
@@ -164,7 +164,9 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 def _likely(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs whose similarity, estimated from the sketch of their union, can reach the threshold."""
     union = F.slice(F.array_sort(F.array_union("x", "y")), 1, K)
-    found = _with_both(pairs.distinct(), entries, "sketch").select(
+    # the upper half of a value is enough for an estimate, keeps the order and halves what is moved
+    upper = entries.select("id", F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("upper"))
+    found = _with_both(pairs.distinct(), upper, "upper").select(
         "a", "b", F.size(F.array_intersect(F.array_intersect("x", "y"), union)).alias("shared"),
         F.size(union).alias("of"))
     whole = F.ceil(F.col("of") * percent / 100)
