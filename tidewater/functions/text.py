@@ -76,6 +76,18 @@ def md5_join(cols: Iterable, sep: str = "||", nulls: str = "skip", schema=None)
     return F.md5(F.concat_ws(sep, *parts))
 
 
+def is_json_object(c) -> Column:
+    """True if the text is one JSON object and nothing else.
+
+    JSON parsers stop after the first value, so the text is parsed inside
+    another object whose last field must still be there.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), _col(c), F.lit(',"end":1}')))
+    inner = F.schema_of_variant(F.try_variant_get(wrapped, "$.value", "variant"))
+    last = F.try_variant_get(wrapped, "$.end", "int")
+    return F.coalesce(inner.startswith("OBJECT") & (last == 1), F.lit(False))
+
+
 def strip_ws(c) -> Column:
     """Text without leading and trailing whitespace (tabs included; Spark's ``trim`` strips only blanks)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
@@ -87,8 +99,8 @@ def clean_code(c) -> Column:
 
 
 def round_half_up(c, scale: int = 2) -> Column:
-    """Round a double half up at ``scale`` places through a decimal, so 1.005 gives 1.01."""
-    return F.round(_col(c).cast("decimal(38,10)"), scale).cast("double")
+    """Round a double half up at ``scale`` places by its decimal text, so 1.005 gives 1.01."""
+    return F.round(_col(c).cast("double"), scale)
 
 
 def exact_sum(c, scale: int = 2) -> Column:

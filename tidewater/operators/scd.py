@@ -30,7 +30,15 @@ OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
 
 def open_end() -> Column:
     """The ``eff_to`` of an open version: 9999-12-31 23:59:59 UTC."""
-    return F.lit(OPEN_END).cast("timestamp")
+    return utc(OPEN_END)
+
+
+def utc(moment: dt.datetime | dt.date) -> Column:
+    """A timestamp literal that reads a naive date and time as UTC, whatever the machine's time zone."""
+    if isinstance(moment, dt.datetime) and moment.tzinfo:
+        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    text = moment.isoformat() if isinstance(moment, dt.datetime) else f"{moment.isoformat()}T00:00:00"
+    return F.lit(f"{text}Z").cast("timestamp")
 
 
 def _seq_window(keys: Sequence[str], seq: Sequence) -> Window:
@@ -38,28 +46,30 @@ def _seq_window(keys: Sequence[str], seq: Sequence) -> Window:
     return Window.partitionBy(*keys).orderBy(*order)
 
 
-def _mark_writes(changes: DataFrame, keys, seq, hash_col: str, delete_col: str | None) -> DataFrame:
+def _mark_writes(changes: DataFrame, keys, seq, hash_col: str, delete_col: str | None, values=None) -> DataFrame:
     w = _seq_window(keys, seq)
     is_delete = F.coalesce(F.col(delete_col), F.lit(False)) if delete_col else F.lit(False)
     df = changes.withColumn("_del", is_delete)
-    prev_hash = F.lag(hash_col).over(w)
+    state = F.struct(*values) if values else F.col(hash_col)    # a hash can't tell NULL from an empty text
+    prev_hash = F.lag(state).over(w)
     prev_del = F.lag("_del").over(w)
     had_state = prev_del.isNotNull() & ~prev_del
     df = df.withColumn("_had_state", had_state).withColumn("_prev_hash", prev_hash)
-    writes = ~F.col("_del") & (~F.col("_had_state") | ~F.col("_prev_hash").eqNullSafe(F.col(hash_col)))
+    writes = ~F.col("_del") & (~F.col("_had_state") | ~F.col("_prev_hash").eqNullSafe(state))
     closes = F.col("_del") & F.col("_had_state")
     return df.withColumn("_write", writes).withColumn("_close", closes)
 
 
 def current_from_changes(changes: DataFrame, keys: Sequence[str], seq: Sequence,
-                         hash_col: str, delete_col: str | None = None) -> DataFrame:
+                         hash_col: str, delete_col: str | None = None,
+                         values: Sequence[str] | None = None) -> DataFrame:
     """Current state after applying ``changes`` one at a time in ``seq`` order.
 
-    Upserts replace the row only when the hash differs, so a repeated value
+    Upserts replace the row only when ``values`` (or else the hash) differ, so a repeated value
     keeps the stored row (and its audit columns) untouched; deletes remove the
     key and are no-ops for absent keys.  Returns the writing change's columns.
     """
-    marked = _mark_writes(changes, keys, seq, hash_col, delete_col)
+    marked = _mark_writes(changes, keys, seq, hash_col, delete_col, values)
     events = marked.where(F.col("_write") | F.col("_del"))
     rank = F.row_number().over(_seq_window(keys, [
         (F.col(c).desc_nulls_first() if isinstance(c, str) else c.desc()) for c in seq]))
@@ -69,7 +79,7 @@ def current_from_changes(changes: DataFrame, keys: Sequence[str], seq: Sequence,
 
 def history_from_changes(changes: DataFrame, keys: Sequence[str], seq: Sequence, ts_col: str,
                          hash_col: str, delete_col: str | None = None,
-                         drop_zero_length: bool = True) -> DataFrame:
+                         drop_zero_length: bool = True, values: Sequence[str] | None = None) -> DataFrame:
     """SCD2 history after applying ``changes`` one at a time in ``seq`` order.
 
     A writing upsert closes the open version (if any) at its ``ts_col`` and
@@ -77,7 +87,7 @@ def history_from_changes(changes: DataFrame, keys: Sequence[str], seq: Sequence,
     change's columns plus ``eff_from``, ``eff_to`` and ``crnt_flag``; versions
     closed at their own ``eff_from`` are dropped when ``drop_zero_length``.
     """
-    marked = _mark_writes(changes, keys, seq, hash_col, delete_col)
+    marked = _mark_writes(changes, keys, seq, hash_col, delete_col, values)
     events = marked.where(F.col("_write") | F.col("_close"))
     w = _seq_window(keys, seq)
     eff_to = F.coalesce(F.lead(ts_col).over(w), open_end())
@@ -125,7 +135,7 @@ def scd2_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str], as_of,
     ``as_of``; new and changed keys open a version from ``as_of``.  Unchanged
     and absent keys are untouched.
     """
-    as_of = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
+    as_of = utc(as_of) if not isinstance(as_of, Column) else as_of
     current = target.where(F.col("crnt_flag"))
     changed = changed_records(batch, current, keys, hash_col)
     closing = changed.select(*keys)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import month_from
 from ..functions.text import round_half_up, strip_ws
 from ..operators.layout import TableStore
 from ..sources.tables import read_table
@@ -81,9 +82,8 @@ def extract_invoice_fields(docs: DataFrame) -> DataFrame:
         "page_count",
         F.when(ok, "SUCCESS").otherwise("FAILED").alias("status"),
         F.when(ok, F.lit(None).cast("string")).otherwise(F.lit("needs_ocr")).alias("error"),
-        keep(F.make_date(F.regexp_extract(t, BILLING_PERIOD, 2).try_cast("int"),
-                         F.regexp_extract(t, BILLING_PERIOD, 1).try_cast("int"), F.lit(1))
-             ).alias("billing_period"),
+        keep(month_from(F.regexp_extract(t, BILLING_PERIOD, 2).try_cast("int"),
+                        F.regexp_extract(t, BILLING_PERIOD, 1).try_cast("int"))).alias("billing_period"),
         F.current_timestamp().alias("extracted_at"))
 
 

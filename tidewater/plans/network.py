@@ -86,11 +86,16 @@ def late_profile(raw: DataFrame) -> DataFrame:
         F.countDistinct("source_file").alias("files"))
 
 
-def cell_daily_devices(cleansed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Events and HyperLogLog++ distinct devices per resolution-9 cell and day."""
-    return (with_hex_cells(cleansed, (9,)).groupBy("hex_res9", "event_date").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("approx_devices")))
+def cell_daily_devices(cleansed: DataFrame) -> DataFrame:
+    """Events and distinct devices per resolution-9 cell and day.
+
+    Most cells see a few devices a day, where a sketch would be larger and less
+    exact than a count; events are first reduced to one row per device.
+    """
+    devices = with_hex_cells(cleansed, (9,)).groupBy("hex_res9", "event_date", "device_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return devices.groupBy("hex_res9", "event_date").agg(
+        F.sum("n").alias("events"), F.count("device_id").cast("double").alias("approx_devices"))
 
 
 def signal_quantiles(cleansed: DataFrame, accuracy: int = 10_000) -> DataFrame:

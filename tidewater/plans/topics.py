@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_iso_ts
-from ..functions.text import clean_code, exact_sum, md5_join, round_half_up
+from ..functions.text import clean_code, exact_sum, is_json_object, md5_join, round_half_up
 from ..operators.dedup import dedup_latest
 from ..operators.layout import TableStore
 from ..operators.quality import dq_metrics, reconcile_totals, validate_rules
-from ..operators.scd import as_of_join, current_from_changes, history_from_changes, state_as_of
+from ..operators.scd import as_of_join, current_from_changes, history_from_changes, state_as_of, utc
 from ..sources.tables import read_table, sized_broadcast
 
 TXN_TOPIC = "txn.events"
@@ -84,7 +84,7 @@ class Field:
         if self.kind == "number":
             return json_number(v, self.name)
         if self.kind == "integer":
-            return json_integer(v, self.name).cast("int")
+            return json_integer(v, self.name).try_cast("int")
         if self.kind == "timestamp":
             return parse_iso_ts(json_text(v, self.name))
         raise ValueError(self.kind)
@@ -102,7 +102,7 @@ def envelope(messages: DataFrame) -> DataFrame:
     df = messages.dropDuplicates(["topic", "partition", "offset"])
     text = F.col("value").cast("string")
     v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = is_json_object(text)
     utf8 = F.coalesce(F.expr("is_valid_utf8(cast(value as string))"), F.lit(False))
     has_id = F.when(F.col("topic") == TXN_TOPIC, json_key(v, "transaction_id").isNotNull()).otherwise(F.lit(True))
     lands = F.col("value").isNotNull() & utf8 & is_object & has_id
@@ -211,14 +211,15 @@ def decode_changes(hub_rows: DataFrame, keys: list[str], fields) -> DataFrame:
 def apply_scd1(hub_rows: DataFrame, keys: list[str], fields, output) -> DataFrame:
     """Current state from all changes in sequence order; ``updated_at`` = broker time of the last write."""
     changes = decode_changes(hub_rows, keys, fields)
-    cur = current_from_changes(changes, keys, SEQUENCE, "row_hash", "_delete")
+    cur = current_from_changes(changes, keys, SEQUENCE, "row_hash", "_delete", [f.name for f in fields])
     return cur.withColumn("updated_at", F.col("kafka_event_ts")).select(*output)
 
 
 def apply_scd2(hub_rows: DataFrame, keys: list[str], fields, output) -> DataFrame:
     """History from all changes in sequence order; ``as_of`` of each change is its broker time."""
     changes = decode_changes(hub_rows, keys, fields)
-    hist = history_from_changes(changes, keys, SEQUENCE, "kafka_event_ts", "row_hash", "_delete")
+    hist = history_from_changes(changes, keys, SEQUENCE, "kafka_event_ts", "row_hash", "_delete",
+                                values=[f.name for f in fields])
     return hist.select(*output)
 
 
@@ -267,7 +268,7 @@ def transaction_rules(as_of: dt.datetime):
         ("valid_currency", c("currency").isin(VALID_CURRENCIES)),
         ("valid_status", c("status").isin(VALID_STATUSES)),
         ("event_ts_not_null", c("event_ts").isNotNull()),
-        ("event_ts_not_future", c("event_ts") <= F.lit(as_of).cast("timestamp")),
+        ("event_ts_not_future", c("event_ts") <= utc(as_of)),
     ]
 
 
@@ -475,7 +476,7 @@ def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def hub_backlog(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     hub, _, _ = hub_and_dead(spark, root)
-    t = F.lit(as_of).cast("timestamp")
+    t = utc(as_of)
     pending = hub.where((F.col("kafka_event_ts") < t) & ~F.col("processed_flag"))
     out = pending.groupBy("target_table", "operation").agg(
         F.count(F.lit(1)).alias("pending_rows"), F.min("kafka_event_ts").alias("oldest_ts"),
@@ -487,7 +488,7 @@ def hub_backlog(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_
 
 def hub_throughput(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 3, 31, 12)) -> DataFrame:
     hub, _, _ = hub_and_dead(spark, root)
-    t = F.lit(as_of).cast("timestamp")
+    t = utc(as_of)
     recent = hub.where((F.col("kafka_event_ts") >= t - F.expr("INTERVAL 24 HOURS")) & (F.col("kafka_event_ts") < t))
     return (recent.groupBy(F.date_trunc("hour", "kafka_event_ts").alias("hour"), "target_table")
             .agg(F.count(F.lit(1)).alias("rows"))

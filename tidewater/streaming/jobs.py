@@ -37,6 +37,10 @@ RAW_COLUMNS = ["event_id", "device_id", "cell_site_id", "latitude", "longitude",
                "ingest_date"]
 
 
+#: Files are read however late they arrive.  The price is that the stream's driver remembers every path it has seen.
+ANY_AGE = "36500d"
+
+
 def _trigger(writer, mode: str, interval: str):
     return writer.trigger(availableNow=True) if mode == "batch" else writer.trigger(processingTime=interval)
 
@@ -49,7 +53,7 @@ def _relative(path_col, landing_root: str):
 
 def event_file_stream(spark: SparkSession, landing_root: str, max_files: int = 500) -> DataFrame:
     """Landed event JSON files as a stream, with the file's path (relative to the root) and time."""
-    raw = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files)
+    raw = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE)
            .option("recursiveFileLookup", "true").json(landing_root))
     return raw.select("*", _relative(F.col("_metadata.file_path"), landing_root).alias("source_file"),
                       F.col("_metadata.file_modification_time").alias("file_modified"))
@@ -111,7 +115,7 @@ def topic_stream(spark: SparkSession, table_path: str, schema, max_files: int =
 
     A single-file table is streamed from its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE)
     if table_path.endswith(".parquet") and not list_dirs(spark, table_path) and path_exists(spark, table_path):
         folder, name = table_path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
