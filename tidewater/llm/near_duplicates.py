@@ -36,9 +36,9 @@ K = 32
 #: Of 32 values of a union whose similarity is 0.85, fewer than 14 are shared once in 10**8 pairs.
 SHARED = 14
 #: Lists up to this length are joined with themselves; longer ones go through a pivot.
-LONG_LIST = 24
+LONG_LIST = 20
 #: Lists of differences are joined up to this number of pairs for each of their entries.
-PAIRS_FOR_EACH = 24
+PAIRS_FOR_EACH = 16
 #: Once the long lists hold no more pairs than this for each document, they are joined as well.
 PAIRS_AT_ONCE = 2
 #: Rounds of pivots; what is left then is joined in full, however long the lists.
@@ -204,15 +204,14 @@ def _around_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     links = compared.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
     # y has at most size * 100 / percent shingles, and differs from the pivot as little as a link allows
     reach = (more + fewer) * (100 + percent) <= (100 - percent) * (F.col("size") * (1 + 200 / percent) + F.col("of"))
-    shown = compared.select("pivot", "id", "size", "weight", "linked", "rare", (more + fewer).alias("apart"),
-                            (~F.col("linked") & reach).alias("reach"),
-                            F.explode(F.concat("more", F.transform("fewer", lambda v: -v - 1))).alias("value"))
-    shown = shown.select(F.xxhash64("pivot", "value").alias("key"), "pivot", "id", "size", "weight", "linked", "rare",
-                         "apart", "reach")
+    flags = compared.select("pivot", "id", "size", "weight", "linked", "rare", (more + fewer).alias("apart"),
+                            (~F.col("linked") & reach).alias("reach"))
+    shown = compared.select("pivot", "id", F.explode(F.concat("more", F.transform("fewer", lambda v: -v - 1))).alias("v"))
+    shown = shown.select(F.xxhash64("pivot", "v").alias("key"), "pivot", "id")
     often = shown.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("pivot", "id")
-    alone = F.col("size_of_own") - F.count("*").over(own)   # differences that no other member shows come first
-    ranked = (shown.withColumn("size_of_own", F.count("*").over(own)).join(often, ["key"])
+    alone = F.col("apart") - F.count("*").over(own)     # differences that no other member shows come first
+    ranked = (shown.join(often, "key").join(flags, ["pivot", "id"])
               .withColumn("first", F.row_number().over(own.orderBy("n", "key")) + alone <= F.col("rare"))
               .where("first or reach"))
     near, far, first = F.count_if("linked"), F.count_if("reach"), F.count_if(~F.col("linked") & F.col("first"))
