@@ -25,7 +25,17 @@ def _stars(links: DataFrame, small: bool) -> DataFrame:
         moved = moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
     else:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.where("a != b").distinct()
+    moved = moved.where("a != b")
+    return moved.distinct() if small else moved
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one node that itself hangs on none."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e")).select("e.*")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 or up = 1 and down = 1").count() == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -33,17 +43,12 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of whole numbers in any order; repeats, loops and
     links with a NULL end change nothing.  Alternates the two star steps until
-    no link moves, which takes a number of rounds near the logarithm of the
+    only stars are left, which takes a number of rounds near the logarithm of the
     longest chain.
     """
     ends = links.toDF("x", "y").where("x is not null and y is not null and x != y")
     links = saved(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
+    while not _settled(links):
         links = saved(_stars(_stars(links, small=False), small=True))
     tree = links.toDF("node", "component")
     roots = tree.select(F.col("component").alias("node"), "component").distinct()

@@ -142,17 +142,17 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, ordered: bool) -> Da
 
     ``ordered`` says that both sides hold the same entries, so that one order is
     enough.  ``apart``, if there, counts the differences from a common pivot: two
-    documents differ at least by the difference of these.
+    documents differ at least by the difference of these.  Such pairs keep the pivot.
     """
     with_pivot = "apart" in left.columns
     left, right = left.alias("l"), right.alias("r")
     fits = F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * percent
     if with_pivot:
-        fits = fits & (F.abs(F.col("l.apart") - F.col("r.apart")) * (100 + percent)
+        fits = fits & (F.col("l.pivot") == F.col("r.pivot")) & (F.abs(F.col("l.apart") - F.col("r.apart")) * (100 + percent)
                        <= (F.col("l.size") + F.col("r.size")) * (100 - percent))
     order = F.col("l.id") < F.col("r.id") if ordered else F.col("l.id") != F.col("r.id")
     return left.join(right, (F.col("l.key") == F.col("r.key")) & order & fits).select(
-        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
+        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"), *(["l.pivot"] if with_pivot else []))
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -166,11 +166,11 @@ def _likely(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     union = F.slice(F.array_sort(F.array_union("x", "y")), 1, K)
     # the upper half of a value is enough for an estimate, keeps the order and halves what is moved
     upper = entries.select("id", F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("upper"))
-    found = _with_both(pairs.distinct(), upper, "upper").select(
-        "a", "b", F.size(F.array_intersect(F.array_intersect("x", "y"), union)).alias("shared"),
+    found = _with_both(pairs, upper, "upper").select(
+        *pairs.columns, F.size(F.array_intersect(F.array_intersect("x", "y"), union)).alias("shared"),
         F.size(union).alias("of"))
     whole = F.ceil(F.col("of") * percent / 100)
-    return found.where(F.col("shared") >= F.when(F.col("of") < K, whole).otherwise(F.lit(SHARED))).select("a", "b")
+    return found.where(F.col("shared") >= F.when(F.col("of") < K, whole).otherwise(F.lit(SHARED))).select(pairs.columns)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -180,8 +180,24 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b")
 
 
-def _around_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links to the pivots of ``lists``, and the lists in which the other links must show.
+def _linked_near_pivot(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """As :func:`_linked`, for pairs (a, b, pivot) whose differences from the pivot are known.
+
+    What only one of two sets differs in from the pivot is what they differ in
+    from each other, so the short lists of differences decide as the sets would.
+    """
+    def end(name: str, values: str) -> DataFrame:
+        return compared.select("pivot", F.col("id").alias(name), F.col("members").alias("size_" + name),
+                               F.col("differences").alias(values))
+
+    both = pairs.join(end("a", "x"), ["pivot", "a"]).join(end("b", "y"), ["pivot", "b"])
+    apart = F.size("x") + F.size("y") - 2 * F.size(F.array_intersect("x", "y"))
+    total = F.col("size_a") + F.col("size_b")
+    return both.where((total - apart) * 100 >= (total + apart) * percent).select("a", "b")
+
+
+def _around_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links to the pivots of ``lists``, the lists in which the other links must show, and all differences.
 
     A member with A shingles more and R fewer than the pivot differs from it in
     A + R places.  If x is linked to y but not to the pivot, they have over
@@ -193,12 +209,14 @@ def _around_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     pivots = lists.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("top")).select(
         "key", F.col("top.id").alias("pivot"))
     members = lists.join(pivots, "key").where("id != pivot").select("pivot", "id", "size", "weight").distinct()
-    more, fewer = F.size("more"), F.size("fewer")
+    more, fewer = F.col("more"), F.col("fewer")
+    extra, missing = F.array_except("x", "p"), F.array_except("p", "x")
     compared = saved(
         members.join(sets.select("id", F.col("members").alias("x")), "id")
         .join(sets.select(F.col("id").alias("pivot"), F.col("members").alias("p")), "pivot")
         .select("pivot", "id", "size", "weight", F.size("p").alias("of"),
-                F.array_except("x", "p").alias("more"), F.array_except("p", "x").alias("fewer"))
+                F.size("x").alias("members"), F.size(extra).alias("more"), F.size(missing).alias("fewer"),
+                F.concat(extra, F.transform(missing, lambda v: -v - 1)).alias("differences"))
         .withColumn("linked", (F.col("of") - fewer) * 100 >= (F.col("of") + more) * percent)
         .withColumn("rare", more + fewer - F.floor((more * percent + fewer * 100) / (100 + percent))))
     links = compared.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
@@ -206,7 +224,7 @@ def _around_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     reach = (more + fewer) * (100 + percent) <= (100 - percent) * (F.col("size") * (1 + 200 / percent) + F.col("of"))
     flags = compared.select("pivot", "id", "size", "weight", "linked", "rare", (more + fewer).alias("apart"),
                             (~F.col("linked") & reach).alias("reach"))
-    shown = compared.select("pivot", "id", F.explode(F.concat("more", F.transform("fewer", lambda v: -v - 1))).alias("v"))
+    shown = compared.select("pivot", "id", F.explode("differences").alias("v"))
     shown = shown.select(F.xxhash64("pivot", "v").alias("key"), "pivot", "id")
     often = shown.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("pivot", "id")
@@ -218,9 +236,9 @@ def _around_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     use = ranked.groupBy("key").agg(
         (near > 0).alias("near"), (near * far + first * (first - 1) / 2).alias("pairs"),
         F.count("*").alias("length"), _members("pivot", "id", "first")).where("pairs > 0")
-    rest = ranked.select("key", "id", "size", "weight", "linked", "first", "apart", "reach").join(
+    rest = ranked.select("key", "pivot", "id", "size", "weight", "linked", "first", "apart", "reach").join(
         _distinct_lists(use), "key").where("near or first")
-    return links, rest.withColumn("long", F.col("pairs") > F.col("length") * PAIRS_FOR_EACH)
+    return links, rest.withColumn("long", F.col("pairs") > F.col("length") * PAIRS_FOR_EACH), compared
 
 
 def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
@@ -237,7 +255,7 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85
     lengths = lists.groupBy("key").agg(F.count("*").alias("length"), _members("id")).where("length > 1")
     lists = lists.join(_distinct_lists(lengths), "key")
     short = lists.where(F.col("length") <= LONG_LIST)
-    pairs = saved(_likely(_pairs(short, short, percent, True), entries, percent))
+    pairs = saved(_likely(_pairs(short, short, percent, True).distinct(), entries, percent))
     long_lists = saved(lists.where(F.col("length") > LONG_LIST).drop("length"))
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("id"))
               .unionByName(long_lists.select("id")).distinct())
@@ -247,7 +265,7 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85
     for left in range(MAX_ROUNDS, 0, -1):
         if long_lists.isEmpty():
             break
-        found, rest = _around_pivots(long_lists, sets, percent)
+        found, rest, compared = _around_pivots(long_lists, sets, percent)
         links.append(found)
         rest = saved(rest)
         open_pairs = rest.where("long").agg(F.sum(F.col("pairs") / F.col("length"))).first()[0] or 0
@@ -255,7 +273,8 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85
         now = rest if last else rest.where("not long")
         first = now.where("first and not linked")
         near = _pairs(first, first, percent, True).unionByName(_pairs(now.where("linked"), now.where("reach"), percent, False))
-        links.append(_linked(_likely(near, entries, percent), sets, percent))
+        near = near.groupBy("a", "b").agg(F.min("pivot").alias("pivot"))
+        links.append(_linked_near_pivot(_likely(near, entries, percent), compared, percent))
         if last:
             break
         long_lists = rest.where("long").select("key", "id", "size", "weight")
