@@ -8,13 +8,14 @@ with the theoretical contract cost of the supplier's assets for the month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_from
 from ..functions.text import round_half_up, strip_ws
 from ..operators.layout import TableStore
-from ..sources.tables import read_table
+from ..sources.tables import read_config, read_table
 from .costs import attribute_costs
 
 OCR_MIN_CHARS = 100
@@ -96,6 +97,50 @@ def file_config(extracted: DataFrame) -> DataFrame:
             .withColumn("invoice_type", F.upper(F.regexp_extract(base, FILE_NAME, 2))))
 
 
+def _groups(spark: SparkSession, pattern: str | None) -> int:
+    """The number of groups of a regular expression; -1 if there is none or it can't be read."""
+    if not pattern:
+        return -1
+    try:
+        return spark._jvm.java.util.regex.Pattern.compile(pattern).matcher("").groupCount()
+    except IllegalArgumentException:
+        return -1
+
+
+def route_documents(docs: DataFrame, configs: list[Row]) -> DataFrame:
+    """Add ``config_id``: the smallest id among the configs whose pattern is found in the file's name, else NULL."""
+    name = F.regexp_extract("source_file", r"([^/]*)$", 1)
+    usable = [c for c in sorted(configs, key=lambda c: c.dataset_id) if _groups(docs.sparkSession, c.filename_pattern) >= 0]
+    found = [F.when(name.rlike(f"(?i){c.filename_pattern}"), F.lit(c.dataset_id)) for c in usable]
+    return docs.withColumn("config_id", F.coalesce(*found, F.lit(None).cast("string")))
+
+
+def extract_by_config(routed: DataFrame, configs: list[Row]) -> DataFrame:
+    """The configured fields of each routed document, and the common ones among them typed.
+
+    A pattern that can't be read, or has no group, finds nothing.
+    """
+    spark = routed.sparkSession
+    rows = [(c.dataset_id, c.supplier_id, c.invoice_type or "UNKNOWN",
+             {k: f"(?i){p}" if _groups(spark, p) > 0 else None for k, p in (c.patterns or {}).items()}) for c in configs]
+    table = spark.createDataFrame(
+        rows, "config_id string, supplier_id string, invoice_type string, patterns map<string,string>")
+    text = F.col("text")
+    values = F.transform_values("patterns", lambda _, p: F.when(
+        F.regexp(text, p), strip_ws(F.call_function("regexp_extract", text, p, F.lit(1)))))
+    df = routed.join(F.broadcast(table), "config_id").withColumn("fields", values)     # one row for each config
+    field = F.col("fields")
+    month = r"^(\d{2})/(\d{4})$"
+    period = F.when(field["billing_period"].rlike(month), field["billing_period"])
+    return df.select(
+        "source_file", "config_id", "supplier_id", "invoice_type", "fields",
+        field["invoice_number"].alias("invoice_number"),
+        F.try_to_date(field["invoice_date"], "MM/dd/yyyy").alias("invoice_date"),
+        month_from(F.regexp_extract(period, month, 2).cast("int"), F.regexp_extract(period, month, 1).cast("int")).alias(
+            "billing_period"),
+        clean_amount(field["total_amount"]).alias("total_amount"))
+
+
 def contract_variance(invoices: DataFrame, assets: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Each invoice against each contract asset of its supplier and month (the fan-out is intended)."""
     a = assets.select("supplier_id", "billing_period", "asset_id", "asset_type", "region",
@@ -171,3 +216,21 @@ def contract_summary_report(spark: SparkSession, root: str) -> DataFrame:
 def invoice_vs_cost_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     attributed = attribute_costs(read_table(spark, root, "asset_costs"), read_table(spark, root, "supplier_rates"))
     return reconcile_invoices_costs(_invoices(spark, root), attributed)
+
+
+def invoice_config_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Extract each invoice by the config that its file name selects.
+
+    New files are appended to the shared table ``invoicing``, files that no
+    config matches are listed in ``invoices_unmatched``.
+    """
+    store = TableStore(spark, root)
+    configs = read_config(spark, root, "dataset_configs").where("lower(file_format) = 'pdf'").select(
+        "dataset_id", "supplier_id", "invoice_type", "filename_pattern",
+        F.from_json("field_patterns_json", "map<string,string>").alias("patterns")).collect()
+    routed = route_documents(assemble_documents(read_table(spark, root, "invoice_pages")), configs)
+    store.write("invoices_unmatched", routed.where("config_id is null").select("source_file", "page_count"))
+    out = store.write("invoices_by_config", extract_by_config(routed.where("config_id is not null"), configs))
+    earlier = store.read_log("invoicing")
+    store.append("invoicing", out if earlier is None else out.join(earlier, "source_file", "left_anti"))
+    return out
