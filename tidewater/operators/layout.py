@@ -115,15 +115,17 @@ def compact_partitions(df: DataFrame, partition_col: str, start, end,
                        max_records_per_file: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """Split a partitioned table into partitions to rewrite and partitions to keep.
 
-    Partitions with ``start <= partition_col < end`` are returned repartitioned
-    by the partition value, so each value's rows land in as few files as
-    ``max_records_per_file`` allows; the rest is returned unchanged.
+    Partitions with ``start <= partition_col < end`` are returned with each
+    value's rows gathered in as many tasks as files of ``max_records_per_file``
+    need, so a large partition is not one task; the rest is returned unchanged.
     """
     pc = F.col(partition_col)
-    recent = (pc >= F.lit(start)) & (pc < F.lit(end))
-    rewrite = df.where(recent).repartition(partition_col)
-    keep = df.where(~recent | pc.isNull())
-    return rewrite, keep
+    recent = df.where((pc >= F.lit(start)) & (pc < F.lit(end)))
+    files = recent.groupBy(partition_col).agg(F.ceil(F.count("*") / max_records_per_file).alias("_files"))
+    values = [c for c in df.columns if c != partition_col]
+    spread = (recent.join(F.broadcast(files), partition_col)     # one row for each rewritten partition
+              .withColumn("_part", F.pmod(F.xxhash64(*values), F.col("_files"))))
+    return spread.repartition(partition_col, "_part").select(*df.columns), df.where((pc < F.lit(start)) | (pc >= F.lit(end)) | pc.isNull())
 
 
 def cluster_by_range(df: DataFrame, keys: Sequence[str], num_files: int | None = None) -> DataFrame:

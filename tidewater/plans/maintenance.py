@@ -25,13 +25,16 @@ def raw_events_by_landing_date(events: DataFrame) -> DataFrame:
 
 def compact_recent(spark: SparkSession, store: TableStore, events: DataFrame, as_of: dt.date,
                    days: int = 60) -> DataFrame:
-    """Rewrite partitions dated in ``[as_of - days, as_of)`` into few large files; rows are unchanged."""
+    """Rewrite partitions dated in ``[as_of - days, as_of)`` into few large files; rows are unchanged.
+
+    The rewritten partitions go to a location of their own and all others are
+    read from where they are, so the cost follows the window and not the table.
+    """
     table = store.write("events_raw", raw_events_by_landing_date(events), ["landing_date"])
     rewrite, keep = compact_partitions(table, "landing_date", as_of - dt.timedelta(days=days), as_of,
                                        MAX_RECORDS_PER_FILE)
-    out = store.write("events_raw", rewrite.unionByName(keep), ["landing_date"],
-                      max_records_per_file=MAX_RECORDS_PER_FILE)
-    return out.select(*EVENT_COLUMNS)
+    recent = store.write("events_raw_compacted", rewrite, ["landing_date"], max_records_per_file=MAX_RECORDS_PER_FILE)
+    return recent.unionByName(keep).select(*EVENT_COLUMNS)
 
 
 def compact_recent_partitions(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 4, 1)) -> DataFrame:

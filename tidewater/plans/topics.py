@@ -14,6 +14,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ LANDING_COLUMNS = ["msg_id", "kafka_topic", "kafka_partition", "kafka_offset", "
                    "payload", "kafka_date"]
 HUB_COLUMNS = ["msg_id", "kafka_topic", "target_table", "scd_type", "business_key_cols", "operation", "payload",
                "row_hash", "kafka_partition", "kafka_offset", "kafka_event_ts", "processed_flag"]
+CHANGE_FIELDS = ["op_type", "changed_at"]  # what a payload says about the change, not about the entity
 OPERATION_CODES = {"I": "INSERT", "U": "UPDATE", "D": "DELETE"}
 OPERATIONS = ["INSERT", "UPDATE", "DELETE"]
 VALID_CURRENCIES = ["USD", "CAD", "EUR", "GBP"]
@@ -76,7 +79,7 @@ def json_key(v: Column, field: str) -> Column:
 @dataclass(frozen=True)
 class Field:
     name: str
-    kind: str  # text | number | integer | timestamp
+    kind: str  # text | number | integer | timestamp | record
 
     def extract(self, v: Column) -> Column:
         if self.kind == "text":
@@ -87,6 +90,9 @@ class Field:
             return json_integer(v, self.name).try_cast("int")
         if self.kind == "timestamp":
             return parse_iso_ts(json_text(v, self.name))
+        if self.kind == "record":
+            values = F.try_variant_get(v, "$", "map<string,string>")
+            return F.to_json(F.map_filter(values, lambda k, _: ~k.isin(CHANGE_FIELDS)))
         raise ValueError(self.kind)
 
 
@@ -225,9 +231,9 @@ def apply_scd2(hub_rows: DataFrame, keys: list[str], fields, output) -> DataFram
 
 def apply_target(hub_rows: DataFrame, target: str, scd_type: str, keys: list[str]) -> DataFrame:
     spec = TARGETS.get(target)
-    if spec is None:  # an unknown target keeps the payload's values as JSON text
-        fields = (Field("payload_values", "text"),)
-        output = (*keys, "row_hash", *(("updated_at",) if scd_type == "SCD1" else ("eff_from", "eff_to", "crnt_flag")))
+    if spec is None:  # a target without declared columns keeps the whole record as JSON text
+        fields = (Field("record", "record"),)
+        output = (*keys, "record", "row_hash", *(("updated_at",) if scd_type == "SCD1" else ("eff_from", "eff_to", "crnt_flag")))
     else:
         fields, output = spec.fields, spec.output
     if scd_type == "SCD1":
@@ -362,38 +368,46 @@ def topic_hub_multiplex(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hub_routing(spark: SparkSession, root: str) -> DataFrame:
-    """Apply pending hub rows per active SCD1/SCD2 route, then acknowledge them by ``msg_id`` join."""
+    """Apply the pending hub rows of each active SCD1 or SCD2 route, then mark them processed.
+
+    The hub is stored by target, so each target reads its own rows only, and
+    earlier marks are read back: a target without new rows is not touched.  One
+    with new rows replays its log, which puts late messages in their place.  A
+    target that fails keeps its rows pending and its error in ``hub_routing_runs``.
+    """
     store = TableStore(spark, root)
+    earlier = store.read("topic_hub_routed")
     hub, _, _ = hub_and_dead(spark, root)
-    run_ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-    acks, missing = [], []
+    hub = hub.drop("processed_flag")
+    if earlier is None:
+        hub = hub.withColumn("processed_ts", F.lit(None).cast("timestamp"))
+    else:
+        hub = hub.join(earlier.where("processed_flag").select("msg_id", "processed_ts"), "msg_id", "left")
+    hub = store.write("topic_hub_by_target", hub, ["target_table"])
+    run_ts = utc(dt.datetime.now(dt.timezone.utc))
+    keyless, applied, runs = F.lit(False), F.lit(False), []
     for route in routes_config(spark, root):
         if not route["is_active"] or route["scd_type"] not in ("SCD1", "SCD2"):
             continue
-        keys = route_keys(route["business_key_cols"])
-        rows = target_rows(hub, route["target_table"])
-        try:
-            store.write(route["target_table"], apply_target(rows.where(key_present(keys)), route["target_table"],
-                                                            route["scd_type"], keys))
-        except Exception:  # a failing target leaves its rows pending
+        target, keys = route["target_table"], route_keys(route["business_key_cols"])
+        own, ready = F.col("target_table") == target, key_present(keys)
+        keyless = keyless | (own & ~ready)
+        rows = target_rows(hub, target).where(ready)
+        if rows.where("processed_ts is null").isEmpty():
+            runs.append((target, "UNCHANGED", None))
             continue
-        acks.append(rows.where(key_present(keys)).select("msg_id"))
-        missing.append(rows.where(~key_present(keys)))
-    done = acks[0] if acks else hub.select("msg_id").where(F.lit(False))
-    for a in acks[1:]:
-        done = done.unionByName(a)
-    if missing:
-        bad = missing[0]
-        for m in missing[1:]:
-            bad = bad.unionByName(m)
-        bad = bad.withColumn("value_is_null", F.lit(False)).withColumn("kafka_ts", F.col("kafka_event_ts"))
-        store.write("hub_dead_letters", dead_letter_rows(bad, F.lit("missing_key")))
-    done = done.withColumn("_ack", F.lit(True))
-    out = hub.join(done, "msg_id", "left")
-    flag = F.coalesce("_ack", F.lit(False))
-    result = out.select("msg_id", "target_table", "operation", flag.alias("processed_flag"),
-                        F.when(flag, run_ts).alias("processed_ts"))
-    return store.write("topic_hub_routed", result)
+        try:
+            store.write(target, apply_target(rows, target, route["scd_type"], keys))
+            applied = applied | (own & ready)
+            runs.append((target, "DONE", None))
+        except (PySparkException, Py4JJavaError) as error:
+            runs.append((target, "FAILED", str(error)))
+    store.write("hub_routing_runs", spark.createDataFrame(runs, "target_table string, status string, error string"))
+    bad = hub.where(keyless).withColumn("value_is_null", F.lit(False)).withColumn("kafka_ts", F.col("kafka_event_ts"))
+    store.write("hub_dead_letters", dead_letter_rows(bad, F.lit("missing_key")))
+    done = F.coalesce("processed_ts", F.when(applied, run_ts))
+    return store.write("topic_hub_routed", hub.select(
+        "msg_id", "target_table", "operation", done.isNotNull().alias("processed_flag"), done.alias("processed_ts")))
 
 
 def orders_current_scd1(spark: SparkSession, root: str) -> DataFrame:

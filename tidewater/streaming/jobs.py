@@ -4,9 +4,9 @@
   audit columns; a Parquet file sink with a checkpoint, so a restart resumes
   after the last committed file and never writes a file twice.
 * ``dedup_event_stream`` -- the first delivered copy of each event id across
-  all batches.  Each batch keeps its earliest copy per id and drops ids that
-  earlier batches already emitted; output is written per batch id, so a
-  retried batch replaces its own output.
+  all batches.  Each batch keeps its earliest copy per id, written per batch id
+  so that a retried batch replaces its own output; readers of the table merge
+  the few ids that several batches hold.
 * ``land_topic_stream`` -- topic messages -> landing table + dead letters,
   per batch, skipping message ids landed by earlier batches.
 
@@ -32,6 +32,8 @@ EVENT_SCHEMA = StructType([
     StructField("signal_strength", DoubleType()), StructField("event_ts", TimestampType()),
     StructField("technology", StringType()), StructField("data_usage_mb", DoubleType()),
 ])
+LANDED_SCHEMA = StructType([*EVENT_SCHEMA, StructField("source_file", StringType()),
+                            StructField("file_modified", TimestampType())])
 RAW_COLUMNS = ["event_id", "device_id", "cell_site_id", "latitude", "longitude", "event_type", "signal_strength",
                "event_ts", "technology", "data_usage_mb", "row_hash", "source_file", "source_modified", "ingest_ts",
                "ingest_date"]
@@ -52,11 +54,17 @@ def _relative(path_col, landing_root: str):
 
 
 def event_file_stream(spark: SparkSession, landing_root: str, max_files: int = 500) -> DataFrame:
-    """Landed event JSON files as a stream, with the file's path (relative to the root) and time."""
-    raw = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE)
+    """Landed event JSON files as a stream, with the landed file's path and time.
+
+    Where files were merged on their way, each record names its first file in
+    ``source_file`` and ``file_modified``; otherwise they are those of the file
+    itself, its path relative to the root.
+    """
+    raw = (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE)
            .option("recursiveFileLookup", "true").json(landing_root))
-    return raw.select("*", _relative(F.col("_metadata.file_path"), landing_root).alias("source_file"),
-                      F.col("_metadata.file_modification_time").alias("file_modified"))
+    path, time = _relative(F.col("_metadata.file_path"), landing_root), F.col("_metadata.file_modification_time")
+    return raw.select(*EVENT_SCHEMA.names, F.coalesce("source_file", path).alias("source_file"),
+                      F.coalesce("file_modified", time).alias("file_modified"))
 
 
 def with_audit(df: DataFrame) -> DataFrame:
@@ -98,16 +106,13 @@ def dedup_event_stream(spark: SparkSession, landing_root: str, out_path: str, ch
     def batch(df: DataFrame, batch_id: int) -> None:
         first = dedup_first(df.where(F.col("event_id").isNotNull()).select(*cols), ["event_id"],
                             ["file_modified", "source_file"])
-        seen = _earlier_batches(spark, out_path, batch_id, first.schema)
-        if seen is not None:
-            first = first.join(seen.select("event_id"), "event_id", "left_anti")
         first.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     q = _trigger(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), mode, "30 seconds")
     query = q.start()
     if mode == "batch":
         query.awaitTermination()
-    return spark.read.parquet(out_path).select(*cols)
+    return dedup_first(spark.read.parquet(out_path).select(*cols), ["event_id"], ["file_modified", "source_file"])
 
 
 def topic_stream(spark: SparkSession, table_path: str, schema, max_files: int = 1) -> DataFrame:
