@@ -45,8 +45,12 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "overwrite", max_records_per_file: int | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return a reader of what was written."""
-    w = df.write.mode(mode)
+    """Write ``df`` to ``path`` and return a reader of what was written.
+
+    Rows of a partition value are brought together first, or every task would
+    write a small file for each value; Spark splits the large ones again.
+    """
+    w = (df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df).write.mode(mode)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
