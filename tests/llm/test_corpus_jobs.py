@@ -87,6 +87,20 @@ def test_many_variants_go_through_pivots(spark, docs, monkeypatch):
     assert {r["id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
 
 
+def test_corpus_keeps_one_of_documents_alike_by_four_fifths(spark, docs):
+    import corpus_pipeline
+    words = [f"w{k}" for k in range(40)]                                  # 36 shingles
+    rows = [(1, " ".join(words)), (2, " ".join(words[:36] + list("abcd"))),     # 32 of 40 shared with the first
+            (3, " ".join(words[:35] + list("vwxyz")))]                    # 31 of 41
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs([(*r, None, None) for r in rows]), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
+def test_shared_values_follow_the_threshold():
+    from tidewater.llm.near_duplicates import shared_values
+    assert [shared_values(p) for p in (100, 85, 80)] == [32, 14, 11]
+
+
 def test_decontamination(spark, docs, folder, rows):
     tests = [(0, " ".join(rows[3][1].split()[:14])), (1, "Public License"), (2, None), (10, "!!"), (3, rows[2][1])]
     windows = {}

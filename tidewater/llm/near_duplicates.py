@@ -8,9 +8,9 @@ union estimates its similarity, and the whole sets decide.
 Two things keep the lists from growing into all pairs:
 
 * Equal sets are one entry, so copies cost nothing.
-* Linked documents share at least ``SHARED`` of their ``K`` retained values
-  (see :func:`shared_at_least`), hence they also meet in a list if each
-  document skips the ``SHARED - 1`` most frequent of its values.
+* Linked documents share a number of their ``K`` retained values that follows
+  from the threshold (see :func:`shared_at_least`), hence they also meet in a
+  list if each document skips one fewer of its most frequent values.
 
 Lists that are still long come from templates with many variants.  There each
 member is compared with one member, the pivot.  Those linked to it are in one
@@ -22,6 +22,7 @@ lists (:func:`_around_pivots`).
 from __future__ import annotations
 
 import hashlib
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from tidewater.llm.components import components
 from tidewater.llm.saved import saved
 
 K = 32
-#: Of 32 values of a union whose similarity is 0.85, fewer than 14 are shared once in 10**8 pairs.
-SHARED = 14
+#: Chance that a pair right at the threshold is missed, about one in 10**8.
+MISSED = 1.1e-8
 #: Lists up to this length are joined with themselves; longer ones go through a pivot.
 LONG_LIST = 20
 #: Lists of differences are joined up to this number of pairs for each of their entries.
@@ -45,14 +46,27 @@ PAIRS_AT_ONCE = 2
 MAX_ROUNDS = 12
 
 
-def shared_at_least(size: int, percent: int, k: int = K, shared: int = SHARED) -> int:
+def shared_values(percent: int, k: int = K) -> int:
+    """How many of the ``k`` smallest values of a union are shared if its similarity is ``percent`` percent.
+
+    Fewer are shared with a chance of ``MISSED`` at most: 14 of 32 at 85 percent, 11 at 80.
+    """
+    chance, fewer = percent / 100, 0.0
+    for n in range(k + 1):
+        fewer += comb(k, n) * chance ** n * (1 - chance) ** (k - n)
+        if fewer > MISSED:
+            return max(1, n)
+    return k
+
+
+def shared_at_least(size: int, percent: int, k: int = K) -> int:
     """How many retained values a document of ``size`` shingles has in common with any that it is linked to.
 
     Up to ``k`` shingles nearly all of both sets is retained, so the share that
     the threshold asks for is certain; beyond, it holds but for a chance of
-    about one in 10**8 at a threshold of 85 percent and less above it.
+    ``MISSED`` at the threshold and less above it.
     """
-    return max(1, min(shared, -(-percent * min(size, k) // 100)))
+    return max(1, min(shared_values(percent, k), -(-percent * min(size, k) // 100)))
 
 
 def shingle_sets(ids: pa.Array, texts: pa.Array, width: int):
@@ -111,7 +125,7 @@ def full_sets(docs: DataFrame, width: int = 5) -> DataFrame:
 def _inverted_lists(entries: DataFrame, percent: int) -> DataFrame:
     """(key, id, size, weight): the lists of retained values in which linked entries are sure to meet."""
     need = F.greatest(F.lit(1), F.least(
-        F.lit(SHARED), F.ceil(F.least("size", F.lit(K)) * percent / 100))).cast("int")
+        F.lit(shared_values(percent)), F.ceil(F.least("size", F.lit(K)) * percent / 100))).cast("int")
     postings = entries.select("id", "size", F.explode("sketch").alias("key"))
     frequent = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("id")
@@ -170,7 +184,7 @@ def _likely(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
         *pairs.columns, F.size(F.array_intersect(F.array_intersect("x", "y"), union)).alias("shared"),
         F.size(union).alias("of"))
     whole = F.ceil(F.col("of") * percent / 100)
-    return found.where(F.col("shared") >= F.when(F.col("of") < K, whole).otherwise(F.lit(SHARED))).select(pairs.columns)
+    return found.where(F.col("shared") >= F.when(F.col("of") < K, whole).otherwise(F.lit(shared_values(percent)))).select(pairs.columns)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
