@@ -199,6 +199,19 @@ def test_urls(spark, folder):
     assert {r["page_id"]: r["rule"] for r in found} == dict(enumerate(rules * 2))
 
 
+def test_blocked_urls_can_grow(spark, folder, tmp_path):
+    urls = ["http://m.casino-win.example.com/a", "http://adult-x.example.net/", "http://new.test/x/1", "http://new.test/y"]
+    where = folder(pages=spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"))
+    verdicts = lambda: [r["verdict"] for r in queries.url_verdicts(spark, where).orderBy("page_id").collect()]
+    assert verdicts() == ["block", "block", "allow", "allow"]
+    spark.createDataFrame([("New.test", "/x/"), (None, "/")], "host string, path string").write.parquet(f"{tmp_path}/blocked")
+    spark.conf.set(queries.BLOCKED_SETTING, f"{tmp_path}/blocked")
+    try:
+        assert verdicts() == ["block", "block", "block", "allow"]
+    finally:
+        spark.conf.unset(queries.BLOCKED_SETTING)
+
+
 def test_token_counts_equal_a_plain_search(spark):
     from tidewater.llm.token_counts import Vocabulary, word_counts
     rng = random.Random(2)

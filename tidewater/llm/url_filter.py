@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 #: The filter has a 64-bit block for every four entries, of which a key sets four bits; 2**18 blocks at most.
 MOST_BLOCKS = 1 << 18
 
-#: Hosts of made-up link farms and advertisers, blocked unless a rule says otherwise.
+#: Hosts of made-up link farms, advertisers, casinos and adult sites, blocked unless a rule says otherwise.
 SPAM_HOSTS = ("ads-track.example.com", "ads-track.example.net", "ads-track.example.org",
+              "adult-x.example.com", "adult-x.example.net", "adult-x.example.org",
+              "casino-win.example.com", "casino-win.example.net", "casino-win.example.org",
               "cheap-pills.example.com", "cheap-pills.example.net", "cheap-pills.example.org",
               "free-bets.example.com", "free-bets.example.net", "free-bets.example.org",
               "spam-farm.example.com", "spam-farm.example.net", "spam-farm.example.org")
