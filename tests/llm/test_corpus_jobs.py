@@ -199,6 +199,13 @@ def test_urls(spark, folder):
     assert {r["page_id"]: r["rule"] for r in found} == dict(enumerate(rules * 2))
 
 
+def test_blocked_hosts_without_a_path(spark, folder):
+    urls = ["http://spam-farm.example.com", "http://www.spam-farm.example.com?x=1", "http://spam-farm.example.com/a", "http://com"]
+    where = folder(pages=spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"))
+    found = queries.url_verdicts(spark, where).orderBy("page_id").collect()
+    assert [(r["verdict"], r["rule"]) for r in found] == [("block", None)] * 3 + [("allow", None)]
+
+
 def test_blocked_urls_can_grow(spark, folder, tmp_path):
     urls = ["http://m.casino-win.example.com/a", "http://adult-x.example.net/", "http://new.test/x/1", "http://new.test/y"]
     where = folder(pages=spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"))

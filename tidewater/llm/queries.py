@@ -50,14 +50,14 @@ def count_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page: by the rules first, then by the lists of blocked URLs, else allow."""
-    rows = [(h, p, v, 0) for h, p, v in URL_RULES] + [(h, "/", "block", 1) for h in url_filter.SPAM_HOSTS]
+    rows = [(h, p, v, 0) for h, p, v in URL_RULES] + [(h, "", "block", 1) for h in url_filter.SPAM_HOSTS]
     entries = F.explode(F.array(*[F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict"),
                                            F.lit(r).alias("rank")) for h, p, v, r in rows])).alias("e")
     listed = spark.range(1).select(entries).select("e.*")
     more = spark.conf.get(BLOCKED_SETTING, None)
     if more:
         listed = listed.unionByName(spark.read.parquet(more).where("host is not null").select(
-            F.lower("host").alias("host"), F.coalesce("path", F.lit("/")).alias("path"),
+            F.lower("host").alias("host"), F.when(F.col("path") != "/", F.col("path")).otherwise("").alias("path"),
             F.lit("block").alias("verdict"), F.lit(1).alias("rank")))
     judged = url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), listed)
     rule = F.when(F.col("listed.rank") == 0, F.concat("listed.host", "listed.path"))

@@ -1,7 +1,8 @@
 """Allow and block lists for URLs: a blocked Bloom filter before an exact join.
 
 A list entry is a host with a path.  It covers the host, its subdomains and
-every path that starts with its own.  Each URL therefore asks for the entries
+every path that starts with its own; an empty path covers all, also URLs
+without a path.  Each URL therefore asks for the entries
 of all its host endings and of its path cut to the lengths that occur in the
 list.  A Bloom filter passes the few questions that may have an answer, and a
 hash join with the list settles them.
@@ -68,7 +69,7 @@ def _filter_words(keys: DataFrame, blocks: int) -> Column:
 def judge_urls(pages: DataFrame, entries: DataFrame, url_column: str = "url") -> DataFrame:
     """Add host, path, entry, verdict and its kind for the longest list entry that covers each URL.
 
-    ``entries`` has (host, path, verdict, rank); a path starts with a slash.
+    ``entries`` has (host, path, verdict, rank); a path is empty or starts with a slash.
     Among the entries that cover a URL the one with the smallest rank wins, then
     the longest, then the one with the longest host.  Adds the struct ``listed``
     (host, path, verdict, rank), NULL if no entry covers the URL.  A URL that is
@@ -80,7 +81,7 @@ def judge_urls(pages: DataFrame, entries: DataFrame, url_column: str = "url") ->
     lengths = [r[0] for r in entries.select(F.length("path")).distinct().collect()]   # as many as path lengths exist
     blocks = min(MOST_BLOCKS, 1 << max(0, (count // 4)).bit_length())
     pages = pages.withColumn("host", host_of(F.col(url_column))).withColumn("path", path_of(F.col(url_column)))
-    asked = pages.select("host", "path").where("host != '' and path != ''").distinct()
+    asked = pages.select("host", "path").where("host != ''").distinct()
     labels = F.split("host", r"\.")
     endings = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
