@@ -156,6 +156,15 @@ def test_licenses(spark, docs, folder, rows):
     assert result(found, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels") == want
 
 
+def test_licence_names_and_later_clauses(spark, docs, folder):
+    texts = ["Licensed under CC BY-NC 4.0.", "The software is provided \"as is\", without warranty of any kind, express or "
+             "implied, including but not limited to the warranties of merchantability", "cc all, by noon", "as is, of any kind"]
+    found = queries.license_scan(spark, folder(documents=docs([(i, t, None, None) for i, t in enumerate(texts)])))
+    got = {r["doc_id"]: (r["n_base"], r["labels"], r["score"]) for r in found.collect()}
+    assert got[0] == (0, "name-cc-by-nc", 1.0) and got[2] == got[3] == (0, "", 0.0)
+    assert "text-mit" in got[1][1].split(",") and got[1][2] > 0
+
+
 def test_mix_comes_near_its_targets(spark, docs, folder, rows):
     found = queries.mix_sources(spark, folder(documents=docs([r for r in rows if r[0] not in (108, 109)]))).toPandas()
     assert (found["taken"] <= 3 * found["size"]).all()

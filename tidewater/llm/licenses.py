@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,23 @@ TEMPLATES = {
     "notice-cc": "this work is licensed under a creative commons attribution license",
     "notice-mpl": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
+#: Short forms of licence names, which count only as a whole.
+NAMES = {
+    "name-cc-by": "cc by", "name-cc-by-sa": "cc by sa", "name-cc-by-nd": "cc by nd", "name-cc-by-nc": "cc by nc",
+    "name-cc-by-nc-sa": "cc by nc sa", "name-cc-by-nc-nd": "cc by nc nd", "name-cc0": "cc0",
+    "name-cc": "creative commons attribution", "name-bsd": "bsd license", "name-bsd-2": "bsd 2 clause",
+    "name-bsd-3": "bsd 3 clause", "name-mpl": "mozilla public license", "name-epl": "eclipse public license",
+    "name-isc": "isc license", "name-apache-2": "apache 2 0", "name-gpl-2": "gplv2", "name-gpl-3": "gplv3",
+    "name-lgpl": "lesser general public license",
+}
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+def whole_texts() -> dict[str, str]:
+    """The whole texts of widely used licences, by label."""
+    return {f"text-{p.stem}": p.read_text("utf-8") for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+
 @dataclass
 class Automaton:
     """States of the suffix automaton; a state stands for runs of words with the same places in the templates."""
@@ -94,14 +109,19 @@ class Automaton:
 
 
 class LicenseScanner:
-    """Templates and phrases with their automaton, ready to read texts."""
+    """Templates, phrases and names with their automaton, ready to read texts.
+
+    A part of a template counts if it covers the share ``covered`` of it, or has
+    ``certain`` words in a row, as a clause of a long licence does.
+    """
 
     def __init__(self, phrases: dict[str, str], templates: dict[str, str], shortest: int = 4, gap: int = 3,
-                 covered: float = 0.3):
-        self.shortest, self.gap, self.covered = shortest, gap, covered
-        self.labels = [*phrases, *templates]
-        self.n_phrases = len(phrases)
-        texts = [WORD.findall(t.lower()) for t in [*phrases.values(), *templates.values()]]
+                 covered: float = 0.3, names: dict[str, str] | None = None, certain: int = 12):
+        self.shortest, self.gap, self.covered, self.certain = shortest, gap, covered, certain
+        self.names = names or {}
+        self.labels = [*phrases, *self.names, *templates]
+        self.n_phrases = len(phrases) + len(self.names)
+        texts = [WORD.findall(t.lower()) for t in [*phrases.values(), *self.names.values(), *templates.values()]]
         self.sizes = [len(t) for t in texts]
         column = pa.array([" ".join(t) for t in texts], pa.string())
         data, offsets = arrays.text_bytes(column)
@@ -172,7 +192,8 @@ class LicenseScanner:
         """(word count, phrases found, spans) for each row.
 
         Phrases are (label, first word, end), spans (label, first word, end,
-        share of the template that is covered); ends are exclusive.
+        share of the template that is covered); ends are exclusive.  Names are
+        spans that are covered in full.
         """
         words = arrays.find_words(data, offsets, arrays.ALPHANUMERIC)
         numbers = np.zeros(0, np.int64)
@@ -201,10 +222,21 @@ class LicenseScanner:
                 row = int(np.searchsorted(words.first, at, "right")) - 1
                 place = at - int(words.first[row])
                 out[row][1].append((self.labels[owner], place, place + 1))
-        return [(n, sorted(p, key=lambda x: (x[1], x[0])), self._chained(pieces)) for n, p, pieces in out]
+        place = lambda x: (x[1], x[0])
+        return [(n, sorted((x for x in p if x[0] not in self.names), key=place),
+                 sorted(self._chained(pieces) + self._longest_names(p), key=place)) for n, p, pieces in out]
+
+    def _longest_names(self, phrases: list) -> list:
+        """The names among ``phrases`` as spans, without those inside a longer one: CC BY-NC is not CC BY."""
+        spans, reached = [], 0
+        for label, start, end in sorted((x for x in phrases if x[0] in self.names), key=lambda x: (x[1], -x[2])):
+            if end > reached:
+                spans.append((label, start, end, 1.0))
+                reached = end
+        return spans
 
     def _chained(self, pieces: dict[int, list]) -> list:
-        """Join matches of a template that are at most ``gap`` words apart, and keep those that cover enough of it."""
+        """Join matches of a template that are at most ``gap`` words apart, and keep those that are enough of it."""
         spans = []
         for owner, found in pieces.items():
             chains = []
@@ -213,13 +245,14 @@ class LicenseScanner:
                     chain = chains[-1]
                     chain[2] += max(0, end - max(start, chain[1]))
                     chain[1] = max(chain[1], end)
+                    chain[3] = max(chain[3], end - start)
                 else:
-                    chains.append([start, end, end - start])
-            for start, end, covered in chains:
+                    chains.append([start, end, end - start, end - start])
+            for start, end, covered, longest in chains:
                 share = min(1.0, covered / self.sizes[owner])
-                if share >= self.covered:
+                if share >= self.covered or longest >= self.certain:
                     spans.append((self.labels[owner], start, end, share))
-        return sorted(spans, key=lambda x: (x[1], x[0]))
+        return spans
 
 
 def license_spans(text: Column, scanner: LicenseScanner) -> Column:

@@ -26,8 +26,8 @@ SHARDS = 24
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence phrases and notices in every document, with the share of a notice that is there."""
-    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES)
+    """Licence phrases, names, notices and texts in every document, with the share of a notice or text that is there."""
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES | licenses.whole_texts(), names=licenses.NAMES)
     docs = read_table(spark, folder, "documents").select("doc_id", licenses.license_spans(F.col("text"), scanner).alias("found"))
     phrases, spans = F.col("found.phrases"), F.col("found.spans")
     names = lambda *lists: F.array_join(F.array_sort(F.array_distinct(F.concat(*lists))), ",")
