@@ -262,6 +262,21 @@ def test_pseudonyms_keep_format_and_turn_back():
     assert pseudonym("card", "4539 1488 0343 6468", key) is None and pseudonym("ip", "300.1.1.1", key) is None
 
 
+def test_pseudonyms_beside_short_neighbours():
+    from tidewater.llm.pseudonyms import pseudonym, replace_all
+    key = b"k" * 32
+    # numbers and dates made up for the test
+    card, iban = "4539 1488 0343 6467", "BE68539007547034"
+    for text, value, kind in [(f"{card} 123", card, "card"), (f"{card} 12/27", card, "card"), (f"no 12 {card}", card, "card"),
+                              (f"4111 {card}", card, "card"), ("4539148803436467 12", "4539148803436467", "card"),
+                              (f"{iban} EUR", iban, "iban"), ("BE68 5390 0754 7034 EUR", "BE68 5390 0754 7034", "iban"),
+                              ("on 12/31/1999.", "12/31/1999", "date")]:
+        new, counts = replace_all(text, lambda k, v: pseudonym(k, v, key))
+        assert counts == {kind: 1} and new == text.replace(value, pseudonym(kind, value, key)) != text
+        assert replace_all(new, lambda k, v: pseudonym(k, v, key, back=True))[0] == text
+    assert pseudonym("date", "13/31/1999", key) is None
+
+
 def test_language_on_held_out_rows(spark, docs, folder):
     rng = random.Random(9)
     words = {"xx": ["shu", "wen", "tok", "lira"], "yy": ["bra", "gont", "épi", "zuf"]}

@@ -33,6 +33,14 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<![\w+])\+\d{9,14}(?!\w)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+#: How cards are usually grouped, besides in one group.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+#: Lengths of account numbers by country.
+IBAN_LENGTHS = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FO FI GL NL", 19: "MK SI", 20: "AT BA EE KZ XK LT LU", 21: "HR LV LI CH",
+    22: "BH BG CR GE DE IE ME RS GB VA", 23: "GI IQ IL AE", 24: "AD CZ MD PK RO SA SK ES SE TN VG",
+    25: "PT LY ST", 26: "IS TR", 27: "FR GR IT MR MC SM", 28: "AL AZ BY CY DO EG SV GT HU LB PL",
+    29: "BR PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC"}.items() for country in countries.split()}
 FOUND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()), re.ASCII)
 
 
@@ -105,19 +113,63 @@ def _refill(pattern: str, chars: str) -> str:
     return "".join(next(source) if c.isalnum() else c for c in pattern)
 
 
-def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | None:
-    """The pseudonym of a value, or None if the value is not valid for its kind."""
+def parts(kind: str, value: str) -> list[tuple[int, int]]:
+    """Bounds of what may be the value within a match, likeliest first.
+
+    A card or account number may have short neighbours that look like more of
+    its groups, such as a security code or a currency.  So each run of groups
+    with a valid length is a candidate, usual forms before others and long ones
+    before short ones.
+    """
+    if kind not in ("card", "iban"):
+        return [(0, len(value))]
+    groups = [m.span() for m in re.finditer(r"[A-Z0-9]+", value)]
+    out = []
+    for i, (start, _) in enumerate(groups):
+        if kind == "iban" and not re.match(r"[A-Z]{2}\d\d", value[start:]):
+            continue
+        sizes = []
+        for a, end in groups[i:]:
+            sizes.append(end - a)
+            size = sum(sizes)
+            if kind == "card" and 13 <= size <= 19:
+                out.append((len(sizes) > 1 and tuple(sizes) not in CARD_GROUPS, -size, start, end))
+            elif kind == "iban" and 15 <= size <= 34:
+                out.append((IBAN_LENGTHS.get(value[start:start + 2]) != size, -size, start, end))
+    return [(start, end) for _, _, start, end in sorted(out)]
+
+
+def _checked(kind: str, value: str) -> bool:
+    """Whether the check digits of a card or account number are right."""
+    plain = "".join(c for c in value if c.isalnum())
+    if kind == "card":
+        return luhn_digit(plain[:-1]) == plain[-1] and len(set(plain)) > 1
+    return _iban_rest(plain) == 1
+
+
+def _is_whole(kind: str, value: str) -> bool:
+    """Whether a number is read as a whole, and not as a likelier one within it."""
+    return next((p for p in parts(kind, value) if _checked(kind, value[slice(*p)])), None) == (0, len(value))
+
+
+def _permute_number(kind: str, value: str, key: bytes, back: bool) -> str:
     plain = "".join(c for c in value if c.isalnum())
     if kind == "card":
-        if luhn_digit(plain[:-1]) != plain[-1] or len(set(plain)) == 1:
-            return None
         body = permute_text(plain[:-1], key, kind, back)
         return _refill(value, body + luhn_digit(body))
-    if kind == "iban":
-        if _iban_rest(plain) != 1:
+    body = permute_text(plain[4:], key, kind, back)
+    return _refill(value, f"{plain[:2]}{98 - _iban_rest(plain[:2] + '00' + body):02d}{body}")
+
+
+def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | None:
+    """The pseudonym of a value, or None if the value is not valid for its kind."""
+    if kind in ("card", "iban"):
+        if not _checked(kind, value):
             return None
-        body = permute_text(plain[4:], key, kind, back)
-        return _refill(value, f"{plain[:2]}{98 - _iban_rest(plain[:2] + '00' + body):02d}{body}")
+        whole, new = _is_whole(kind, value), _permute_number(kind, value, key, back)
+        while whole and not _is_whole(kind, new):      # what is read as a whole stays so, and can be turned back
+            new = _permute_number(kind, new, key, back)
+        return new
     if kind == "ip":
         parts = list(map(int, value.split(".")))
         if max(parts) > 255:
@@ -126,14 +178,20 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
         return ".".join(map(str, number.to_bytes(4, "big")))
     if kind == "date":
         form = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[5]}%Y"
+        month_first = value[2] == value[5] == "/" and int(value[3:5]) > 12
+        if month_first:
+            form = "%m/%d/%Y"
         try:
             day = datetime.datetime.strptime(value, form).date().toordinal()
         except ValueError:
             return None
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        day = FIRST_DAY + feistel(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind, back)
-        return datetime.date.fromordinal(day).strftime(form)
+        while True:
+            day = FIRST_DAY + feistel(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind, back)
+            new = datetime.date.fromordinal(day)
+            if not month_first or new.day > 12:      # the new date must show its order, too
+                return new.strftime(form)
     if kind == "social" and (value[:3] in ("000", "666") or value[0] == "9" or value[4:6] == "00" or value[7:] == "0000"):
         return None
     if kind == "email":
@@ -148,15 +206,22 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
 def replace_all(text: str, change) -> tuple[str, dict[str, int]]:
     """Replace every valid value by ``change(kind, value)``; returns the text and counts by kind."""
     counts: dict[str, int] = {}
-
-    def one(match: re.Match) -> str:
-        new = change(match.lastgroup, match[0])
-        if new is None:
-            return match[0]
-        counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
-        return new
-
-    return FOUND.sub(one, text), counts
+    out, done, at = [], 0, 0
+    while match := FOUND.search(text, at):
+        kind, value, first = match.lastgroup, match[0], match.start()
+        at = match.end()
+        for start, end in parts(kind, value):
+            new = change(kind, value[start:end])
+            if new is not None:
+                out += [text[done:first + start], new]
+                done = at = first + end
+                counts[kind] = counts.get(kind, 0) + 1
+                break
+        else:
+            gap = re.search("[ -]", value) if kind in ("card", "iban") else None
+            if gap:      # a number may start with a later group and end after this match
+                at = first + gap.end()
+    return "".join([*out, text[done:]]), counts
 
 
 def pseudonymised(text: Column, key: str, back: bool = False) -> Column:
