@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, licenses, mixing, phrase_index, pseudonyms, quality, sharding, token_counts, url_filter
+from tidewater.llm import (archives, centroids, importance, language, licenses, mixing, phrase_index, pseudonyms, quality,
+                           sharding, token_counts, url_filter)
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.saved import saved
+from tidewater.session import run_path
 from tidewater.sources.tables import read_table
 
 #: Session setting that holds the secret of the pseudonyms; the default serves trials only.
@@ -138,3 +140,37 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one that stays."""
     found = near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and tell what each record holds.
+
+    Long payloads are stored once; ``refers_to`` names the page that has them.
+    """
+    pages = read_table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    path = run_path(spark, "archives")
+    archives.write_archives(archives.with_revisits(pages), path)
+    found = archives.read_archives(spark, path, lambda payload: F.struct(
+        F.octet_length(payload).cast("bigint").alias("bytes"), F.sha1(payload).alias("digest")))
+    named = lambda header: F.regexp_extract(archives.field(F.col("head"), header), r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
+    kind = archives.field(F.col("head"), "WARC-Type")
+    revisit = kind == "revisit"      # such a record has the digest and the length of the payload in its headers only
+    return found.select(
+        named("WARC-Record-ID").alias("page_id"),
+        F.when(revisit, archives.field(F.col("http"), "Content-Length").cast("bigint")).otherwise(F.col("payload.bytes")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index(archives.field(F.col("head"), "WARC-Payload-Digest"), ":", -1)).otherwise(
+            F.col("payload.digest")).alias("payload_digest"),
+        kind.alias("record_type"), named("WARC-Refers-To").alias("refers_to"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the longer documents, those whose words resemble the benchmark's most often."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = importance.resample(docs, read_table(spark, folder, "benchmark").select("text"))
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid, and how tight the clusters are."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return centroids.clustered(vectors).withColumnRenamed("id", "vec_id")
