@@ -42,6 +42,8 @@ TXN_TEXT_FIELDS = ["transaction_id", "account_id", "customer_id", "currency", "t
                    "status", "channel", "region"]
 CLEANSED_TXN_COLUMNS = ["transaction_id", "account_id", "customer_id", "amount", "currency", "transaction_type",
                         "merchant_id", "status", "channel", "event_ts", "event_date", "region", "row_hash"]
+#: The version of a transaction with the greatest values is the valid one.
+VERSION_ORDER = ["event_ts", "kafka_ts", "kafka_partition", "kafka_offset"]
 DEFAULT_AS_OF = dt.datetime(2024, 4, 1)
 
 
@@ -282,15 +284,20 @@ def validated_transactions(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
     return validate_rules(parse_transactions(landed), transaction_rules(as_of))
 
 
-def standardize_transactions(valid: DataFrame) -> DataFrame:
-    """Trimmed upper-case codes, cents-rounded amount, event date, one row per transaction id."""
+def latest_transactions(valid: DataFrame) -> DataFrame:
+    """As :func:`standardize_transactions`, with the columns that tell which of two versions is newer."""
     df = (valid.withColumn("currency", clean_code("currency")).withColumn("status", clean_code("status"))
           .withColumn("channel", clean_code("channel")).withColumn("transaction_type", clean_code("transaction_type"))
           .withColumn("amount", round_half_up("amount", 2))
           .withColumn("event_date", F.to_date("event_ts")))
-    df = dedup_latest(df, ["transaction_id"], ["event_ts", "kafka_ts", "kafka_partition", "kafka_offset"])
+    df = dedup_latest(df, ["transaction_id"], VERSION_ORDER)
     hashed = md5_join(["transaction_id", "account_id", "amount", "status", "event_ts"], schema=df.schema)
-    return df.withColumn("row_hash", hashed).select(*CLEANSED_TXN_COLUMNS)
+    return df.withColumn("row_hash", hashed).select(*CLEANSED_TXN_COLUMNS, *VERSION_ORDER[1:])
+
+
+def standardize_transactions(valid: DataFrame) -> DataFrame:
+    """Trimmed upper-case codes, cents-rounded amount, event date, one row per transaction id."""
+    return latest_transactions(valid).select(*CLEANSED_TXN_COLUMNS)
 
 
 def daily_fact(cleansed: DataFrame) -> DataFrame:
@@ -305,15 +312,25 @@ def daily_fact(cleansed: DataFrame) -> DataFrame:
         F.max("event_ts").alias("latest_event_ts")).withColumn("load_ts", F.current_timestamp())
 
 
-def account_dimension(cleansed: DataFrame) -> DataFrame:
-    """SCD2 of customer, region and channel per account, one batch per event day."""
+def account_days(cleansed: DataFrame) -> DataFrame:
+    """What the last transaction of each account and day says about the account."""
     daily = dedup_latest(cleansed, ["account_id", "event_date"], ["event_ts", "transaction_id"])
-    daily = daily.withColumn("row_hash", md5_join(["customer_id", "region", "channel"], nulls="empty"))
-    hist = history_from_changes(daily, ["account_id"], ["event_date"], "event_ts", "row_hash")
+    return daily.withColumn("row_hash", md5_join(["customer_id", "region", "channel"], nulls="empty")).select(
+        "account_id", "event_date", "customer_id", "region", "channel", "event_ts", "row_hash")
+
+
+def history_of_days(days: DataFrame) -> DataFrame:
+    """SCD2 history from :func:`account_days`, one batch per event day."""
+    hist = history_from_changes(days, ["account_id"], ["event_date"], "event_ts", "row_hash")
     return hist.select("account_id", "customer_id", "region", "channel", "row_hash", "eff_from", "eff_to",
                        "crnt_flag")
 
 
+def account_dimension(cleansed: DataFrame) -> DataFrame:
+    """SCD2 of customer, region and channel per account, one batch per event day."""
+    return history_of_days(account_days(cleansed))
+
+
 def extended_checks(landed: DataFrame, known_accounts: DataFrame) -> DataFrame:
     """Referential, range, pattern and uniqueness checks of landed transactions; failures only."""
     tx = parse_transactions(landed)
@@ -360,13 +377,6 @@ def target_table(spark: SparkSession, root: str, target: str) -> DataFrame:
     return apply_target(rows, target, route["scd_type"], keys)
 
 
-def topic_hub_multiplex(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(spark, root)
-    hub, dead_landing, dead_hub = hub_and_dead(spark, root)
-    store.write("topic_dead_letters", dead_landing.unionByName(dead_hub), ["kafka_date"])
-    return store.write("topic_hub", hub, ["kafka_date"]).select(*HUB_COLUMNS)
-
-
 def hub_routing(spark: SparkSession, root: str) -> DataFrame:
     """Apply the pending hub rows of each active SCD1 or SCD2 route, then mark them processed.
 
@@ -426,11 +436,6 @@ def payments_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return target_table(spark, root, "payments_history")
 
 
-def topic_landing_batch(spark: SparkSession, root: str) -> DataFrame:
-    landed, _ = landed_and_dead(spark, root)
-    return landed
-
-
 def transaction_quarantine(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     landed, _ = landed_and_dead(spark, root)
     v = validated_transactions(landed, as_of)
@@ -449,24 +454,6 @@ def cleansed_transactions(spark: SparkSession, root: str, as_of: dt.datetime = D
     return standardize_transactions(v.where(F.col("is_valid")))
 
 
-def transaction_cleanse_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine failures, record metrics, write the cleansed transactions table."""
-    store = TableStore(spark, root)
-    landed, _ = landed_and_dead(spark, root)
-    v = validated_transactions(landed)
-    store.write("transaction_quarantine", v.where(~F.col("is_valid")).select(
-        "msg_id", "transaction_id", "account_id", "currency", "failure_reason", "kafka_date"))
-    store.write("transaction_dq_metrics", dq_metrics(v, ["kafka_date"]))
-    return store.write("transactions_cleansed", standardize_transactions(v.where(F.col("is_valid"))))
-
-
-def transaction_gold(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(spark, root)
-    cleansed = cleansed_transactions(spark, root)
-    store.write("account_dimension", account_dimension(cleansed))
-    return store.write("transaction_daily_fact", daily_fact(cleansed))
-
-
 def account_dim_from_events(spark: SparkSession, root: str) -> DataFrame:
     return account_dimension(cleansed_transactions(spark, root))
 

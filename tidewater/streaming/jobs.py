@@ -7,8 +7,6 @@
   all batches.  Each batch keeps its earliest copy per id, written per batch id
   so that a retried batch replaces its own output; readers of the table merge
   the few ids that several batches hold.
-* ``land_topic_stream`` -- topic messages -> landing table + dead letters,
-  per batch, skipping message ids landed by earlier batches.
 
 ``mode='batch'`` drains what is available and stops (``availableNow``);
 ``mode='realtime'`` runs on a processing-time trigger.
@@ -23,7 +21,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from ..functions.text import md5_join, ts_text
 from ..operators.dedup import dedup_first
 from ..operators.layout import list_dirs, path_exists
-from ..plans.topics import land
 
 EVENT_SCHEMA = StructType([
     StructField("event_id", StringType()), StructField("device_id", StringType()),
@@ -88,15 +85,6 @@ def ingest_event_files(spark: SparkSession, landing_root: str, table_path: str,
     return spark.read.parquet(table_path).select(*RAW_COLUMNS)
 
 
-def _earlier_batches(spark: SparkSession, out_path: str, batch_id: int, schema) -> DataFrame | None:
-    ids = [d for d in list_dirs(spark, out_path) if d.startswith("batch_id=")]
-    earlier = [f"{out_path}/{d}" for d in ids if int(d.split("=")[1]) < batch_id
-               and path_exists(spark, f"{out_path}/{d}/_SUCCESS")]
-    if not earlier:
-        return None
-    return spark.read.schema(schema).parquet(*earlier)
-
-
 def dedup_event_stream(spark: SparkSession, landing_root: str, out_path: str, checkpoint: str,
                        mode: str = "batch", max_files: int = 500) -> DataFrame:
     """First delivered copy per event id over the whole stream; NULL ids dropped."""
@@ -125,35 +113,3 @@ def topic_stream(spark: SparkSession, table_path: str, schema, max_files: int =
         folder, name = table_path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(table_path)
-
-
-def land_topic_stream(spark: SparkSession, table_path: str, out_path: str, checkpoint: str,
-                      mode: str = "batch") -> DataFrame:
-    """Land messages per batch into ``landing`` and ``dead_letters``; returns the landing table."""
-    schema = spark.read.parquet(table_path).schema
-    stream = topic_stream(spark, table_path, schema)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        landed, dead = land(df)
-        prior = _earlier_batches(spark, f"{out_path}/landing", batch_id, landed.schema)
-        if prior is not None:
-            landed = landed.join(prior.select("msg_id"), "msg_id", "left_anti")
-        landed.write.mode("overwrite").partitionBy("kafka_topic", "kafka_date").parquet(
-            f"{out_path}/landing/batch_id={batch_id}")
-        dead.write.mode("overwrite").parquet(f"{out_path}/dead_letters/batch_id={batch_id}")
-
-    q = _trigger(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), mode, "30 seconds")
-    query = q.start()
-    if mode == "batch":
-        query.awaitTermination()
-    out = spark.read.parquet(f"{out_path}/landing")
-    return out.select("msg_id", "kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts", "kafka_key", "payload",
-                      "kafka_date")
-
-
-def topic_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Land the ``topic_messages`` table of ``root`` as a checkpointed stream and return the landing table."""
-    from ..operators.layout import TableStore
-    base = TableStore(spark, root).path("topic_landing_stream")
-    return land_topic_stream(spark, f"{root.rstrip('/')}/topic_messages.parquet", f"{base}/tables",
-                             f"{base}/checkpoint")
