@@ -48,19 +48,6 @@ def test_configured_history(spark):
             datasets.apply_changes(datasets.read_changes(landed, config(**wrong)), config(**wrong))
 
 
-def test_a_failing_dataset_leaves_the_others(spark, tmp_path):
-    listing(spark, [("/in/1.csv", T[0], "id,part,name\r\n7,p,\"a, b\"\r\n")]).write.parquet(f"{tmp_path}/landed_files.parquet")
-    rows = [config(dataset_id="bad", scd_type="SCD3"), config(dataset_id="good", file_format="csv"),
-            config(dataset_id="papers", file_format="pdf"), config(dataset_id="off")]
-    schema = ", ".join(f"{c} string" for c in rows[0].asDict())
-    spark.createDataFrame(rows, schema).withColumn("is_active", F.col("dataset_id") != "off").write.parquet(
-        f"{tmp_path}/dataset_configs.parquet")
-    out = datasets.config_dataset_scd(spark, str(tmp_path)).collect()
-    assert [(r["dataset_id"], r["record"]["name"]) for r in out] == [("good", "a, b")]
-    runs = datasets.TableStore(spark, str(tmp_path)).read("dataset_runs").collect()
-    assert {r["dataset_id"]: r["status"] for r in runs} == {"bad": "FAILED", "good": "DONE"}
-
-
 def test_invoices_follow_the_first_matching_config(spark):
     patterns = {"invoice_number": r"no:\s*(\w+)", "invoice_date": r"date: (\S+)", "billing_period": r"period: (\S+)",
                 "total_amount": r"total: (\S+)", "broken": "(", "groupless": "no"}

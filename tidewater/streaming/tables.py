@@ -18,7 +18,7 @@ disks and HDFS; on an object store use a committer that makes it so.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +46,8 @@ def append_once(df: DataFrame, log: str, batch_id: int, partition_by: Sequence[s
 
 
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
-    """All batches of an append log; empty before the first one."""
-    if not any(d.startswith("batch=") for d in list_dirs(spark, log)):
+    """All batches of an append log, or of several below one folder; empty before the first one."""
+    if not any("=" in d for d in list_dirs(spark, log)):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(log).select(*names(schema))
 
@@ -120,3 +120,17 @@ class MergedTables:
 def values_of(df: DataFrame, column: str) -> list:
     """The distinct values of a partition column; there are as many as partitions."""
     return [r[0] for r in df.select(F.col(column)).distinct().collect()]
+
+
+def start_stream(stream: DataFrame, batch: Callable[[DataFrame, int], None], name: str, base: str, mode: str, interval: str):
+    """Start a checkpointed stream; mode 'batch' takes what is there and ends, any other goes on at the interval."""
+    writer = stream.writeStream.queryName(name).foreachBatch(batch).option("checkpointLocation", f"{base}/checkpoints/{name}")
+    return (writer.trigger(availableNow=True) if mode == "batch" else writer.trigger(processingTime=interval)).start()
+
+
+def run_stream(stream: DataFrame, batch: Callable[[DataFrame, int], None], name: str, base: str, mode: str, interval: str):
+    """As :func:`start_stream`, and in mode 'batch' wait for the end."""
+    query = start_stream(stream, batch, name, base, mode, interval)
+    if mode == "batch":
+        query.awaitTermination()
+    return query

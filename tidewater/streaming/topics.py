@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import dq_metrics
 from ..plans import topics
 from .jobs import topic_stream
-from .tables import Change, MergedTables, append_once, names, read_log, stream_log, values_of
+from .tables import Change, MergedTables, append_once, names, read_log, run_stream, stream_log, values_of
 
 LANDING = (
     "msg_id string, kafka_topic string, kafka_partition int, kafka_offset bigint, "
@@ -49,16 +49,6 @@ DIMENSION = (
 ACCOUNT_BUCKETS = 16
 
 
-def run_stream(stream: DataFrame, batch: Callable[[DataFrame, int], None], name: str, base: str, mode: str, interval: str):
-    """Start a checkpointed stream; mode 'batch' takes what is there and ends, any other goes on at the interval."""
-    writer = stream.writeStream.queryName(name).foreachBatch(batch).option("checkpointLocation", f"{base}/checkpoints/{name}")
-    if mode != "batch":
-        return writer.trigger(processingTime=interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
 def land_messages(spark: SparkSession, messages: str, base: str, mode: str = "batch"):
     """Land the messages that arrive as files in the folder ``messages``, one file for each batch.
 
