@@ -13,14 +13,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.dedup import dedup_latest
 from ..plans import datasets, files
-from .tables import Change, MergedTables, append_once, names, read_log, start_stream, stream_log, values_of
+from .tables import Change, MergedTables, append_once, failures, names, read_log, start_stream, stream_log, values_of
 
 LISTING = "path string, modification_time timestamp, length bigint, content binary"
 RECORDS = "target_table string, operation string, source_file string, line_no int, record map<string,string>, file_modified timestamp"
@@ -159,18 +158,9 @@ def apply_configured_datasets(spark: SparkSession, listing: Callable[[], DataFra
         except ValueError as error:
             runs[config.dataset_id] = str(error)
 
-    def finished(queries: dict[str, StreamingQuery]) -> dict[str, str]:
-        failed = {}
-        for name, query in queries.items():
-            try:
-                query.awaitTermination()
-            except PySparkException as error:
-                failed[name] = str(error)
-        return failed
-
-    broken = finished({name: ingest_files(spark, listing(), name, c.source_path, datasets.file_format(c), F.lit("INSERT"), base)
+    broken = failures({name: ingest_files(spark, listing(), name, c.source_path, datasets.file_format(c), F.lit("INSERT"), base)
                        for name, c in sources.items()})
-    failed = finished({i: apply_dataset(spark, c, source_of(c), base) for i, c in started.items()})
+    failed = failures({i: apply_dataset(spark, c, source_of(c), base) for i, c in started.items()})
     runs |= {i: failed.get(i) or broken.get(source_of(c)) for i, c in started.items()}
     report = spark.createDataFrame([(i, "FAILED" if error else "DONE", error) for i, error in sorted(runs.items())],
                                    "dataset_id string, status string, error string")

@@ -21,8 +21,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..operators.layout import _fs, list_dirs, path_exists, write_parquet
@@ -134,3 +136,14 @@ def run_stream(stream: DataFrame, batch: Callable[[DataFrame, int], None], name:
     if mode == "batch":
         query.awaitTermination()
     return query
+
+
+def failures(queries: dict[str, StreamingQuery]) -> dict[str, str]:
+    """Wait for all streams to end; the error of each one that failed."""
+    failed = {}
+    for name, query in queries.items():
+        try:
+            query.awaitTermination()
+        except PySparkException as error:
+            failed[name] = str(error)
+    return failed
