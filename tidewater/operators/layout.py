@@ -101,18 +101,19 @@ class TableStore:
         loc = f"{self.path(name)}/v{time.time_ns():020d}"
         return write_parquet(df, loc, partition_by, "overwrite", max_records_per_file)
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append to an append-only table (one folder, new columns merged on read)."""
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{self.path(name)}/log")
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), run: str | None = None) -> None:
+        """Add a run's rows to an append-only table (new columns are merged on read).
+
+        Rows written earlier under the same ``run`` are replaced, so a job that
+        loads its whole input can run again; without a name each call adds rows.
+        """
+        write_parquet(df, f"{self.path(name)}/log/run={run or time.time_ns()}", partition_by)
 
     def read_log(self, name: str) -> DataFrame | None:
         loc = f"{self.path(name)}/log"
         if not path_exists(self.spark, loc):
             return None
-        return self.spark.read.option("mergeSchema", "true").parquet(loc)
+        return self.spark.read.option("mergeSchema", "true").parquet(loc).drop("run")
 
 
 def compact_partitions(df: DataFrame, partition_col: str, start, end,
@@ -142,14 +143,3 @@ def cluster_by_range(df: DataFrame, keys: Sequence[str], num_files: int | None =
     order = [F.col(k).asc_nulls_first() for k in keys]
     n = num_files or df.sparkSession.sparkContext.defaultParallelism
     return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-
-
-def zorder_key(cols: Sequence[str], bounds: dict[str, tuple[float, float]], bits: int = 10):
-    """Bit-interleaved key of ``width_bucket`` values, for Z-order sorting on several columns."""
-    buckets = [F.coalesce(F.width_bucket(F.col(c).cast("double"), F.lit(lo), F.lit(hi), F.lit((1 << bits) - 1)),
-                          F.lit(0)).cast("long") for c, (lo, hi) in ((c, bounds[c]) for c in cols)]
-    key = F.lit(0).cast("long")
-    for bit in range(bits - 1, -1, -1):
-        for b in buckets:
-            key = F.shiftleft(key, 1) | F.shiftright(b, bit).bitwiseAND(F.lit(1))
-    return key

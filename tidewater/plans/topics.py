@@ -154,7 +154,7 @@ def multiplex(landed: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFram
     v = F.try_parse_json("payload")
     op_type = json_type(v, "op_type")
     present = op_type.isNotNull() & (op_type != "VOID")
-    df = (landed.join(F.broadcast(active), "kafka_topic", "left")
+    df = (landed.join(active, "kafka_topic", "left")
           .withColumn("operation", normalize_operation(json_text(v, "op_type"), present))
           .withColumn("value_is_null", F.lit(False)))
     routed = df.where(F.col("target_table").isNotNull())

@@ -105,7 +105,7 @@ def encrypted_file_landing(spark: SparkSession, root: str) -> DataFrame:
     store.write("transfer_landed", result.where("status = 'UPLOADED'").select("landed_path", "content", *date),
                 ["year", "month", "day"])
     outcome = store.write("transfer_results", result.drop("content"))
-    store.append("transfer_stages", stages_reached(outcome))
+    store.append("transfer_stages", stages_reached(outcome), run="landing")
     return outcome
 
 
@@ -115,10 +115,10 @@ def file_status_trail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transferred_orders_load(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
-    """Append the order extracts among the decrypted files to the raw orders of ``run_date`` (today if not given)."""
+    """Load the order extracts among the decrypted files into the raw orders of ``run_date`` (today if not given)."""
     day = F.lit(run_date) if run_date else F.current_date()
     files = _decrypted(spark, root).where(F.col("content").isNotNull() & F.col("landed_path").endswith(".csv"))
     store = TableStore(spark, root)
     orders = store.write("transferred_orders", parse_orders(files, day))
-    store.append("orders_transferred_raw", orders, ["ingest_date"])
+    store.append("orders_transferred_raw", orders, ["ingest_date"], run="orders")
     return orders
