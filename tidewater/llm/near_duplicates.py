@@ -5,18 +5,23 @@ a document retains its ``K`` smallest values.  Inverted lists of the retained
 values bring together documents that may be alike, the sketch of a pair's
 union estimates its similarity, and the whole sets decide.
 
-Two things keep the lists from growing into all pairs:
+Three things keep the lists from growing into all pairs:
 
 * Equal sets are one entry, so copies cost nothing.
 * Linked documents share a number of their ``K`` retained values that follows
   from the threshold (see :func:`shared_at_least`), hence they also meet in a
   list if each document skips one fewer of its most frequent values.
+* Components are wanted, not all links.  The members of a list are first compared
+  with a central one, and after that only those of different components.
 
-Lists that are still long come from templates with many variants.  There each
-member is compared with one member, the pivot.  Those linked to it are in one
-component already.  Any other link must show in what its two documents have
-more, or less, than the pivot, so the differences become the next, shorter
-lists (:func:`_around_pivots`).
+Members of a list are told apart by 512 bits for each set, in which every
+differing shingle turns one bit over.  Sets that differ in more bits than a link
+allows in shingles are never paired.
+
+Lists of thousands come from templates with very many variants.  There each
+member is compared with one member, the pivot, and any link between the others
+must show in what its two documents have more, or less, than the pivot.  So the
+differences become the next, shorter lists (:func:`_around_pivots`).
 """
 
 from __future__ import annotations
@@ -36,14 +41,14 @@ from tidewater.llm.saved import saved
 K = 32
 #: Chance that a pair right at the threshold is missed, about one in 10**8.
 MISSED = 1.1e-8
-#: Lists up to this length are joined with themselves; longer ones go through a pivot.
-LONG_LIST = 20
+#: Comparing two members by their bits takes some 50 nanoseconds, so lists of up to this length are joined with themselves.
+LONG_LIST = 3000
+#: From this length on, a list's members are compared with a central one first.
+CENTRED_LIST = 20
 #: Lists of differences are joined up to this number of pairs for each of their entries.
 PAIRS_FOR_EACH = 16
-#: Once the long lists hold no more pairs than this for each document, they are joined as well.
-PAIRS_AT_ONCE = 2
-#: Rounds of pivots; what is left then is joined in full, however long the lists.
-MAX_ROUNDS = 12
+#: Bits for each set, and how many shingles are told apart by them; of larger sets a quarter, a sixteenth ... is taken.
+BITS, SAMPLE = 512, 1024
 
 
 def shared_values(percent: int, k: int = K) -> int:
@@ -87,21 +92,43 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
 
 
+def sample_level(size: float) -> int:
+    """How often a set of ``size`` shingles is quartered for its bits."""
+    level = 0
+    while size > SAMPLE:
+        size, level = size / 4, level + 1
+    return level
+
+
+def parity_bits(values: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of the sampled shingles falls on it.
+
+    ``values`` are sorted hashes, so a sample is a prefix.  A set near the limit of
+    its sample gets bits for the next one as well, as a larger partner uses that.
+    """
+    own, found = sample_level(len(values)), []
+    for level in range(own, sample_level(2 * len(values)) + 1):
+        part = values[:np.searchsorted(values, 1 << (63 - 2 * level))] if level else values
+        found.append(np.packbits(np.bincount(part % BITS, minlength=BITS) % 2 == 1).view(np.int64))
+    return np.concatenate(found)
+
+
 def sketches(docs: DataFrame, width: int = 5, k: int = K) -> DataFrame:
-    """(id, size, digest, sketch) for each row of ``docs`` (id, text)."""
+    """(id, size, digest, sketch, bits) for each row of ``docs`` (id, text)."""
 
     def run(batches):
         for batch in batches:
-            sizes, digests, kept = [], [], []
+            sizes, digests, kept, bits = [], [], [], []
             for _, values in shingle_sets(batch["id"], batch["text"], width):
                 sizes.append(len(values))
                 digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
                 kept.append(values[:k])
+                bits.append(parity_bits(values))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(kept)],
-                ["id", "size", "digest", "sketch"])
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(kept), _lists(bits)],
+                ["id", "size", "digest", "sketch", "bits"])
 
-    return docs.mapInArrow(run, "id bigint, size bigint, digest binary, sketch array<bigint>")
+    return docs.mapInArrow(run, "id bigint, size bigint, digest binary, sketch array<bigint>, bits array<bigint>")
 
 
 def full_sets(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -151,6 +178,42 @@ def _members(*columns: str) -> Column:
     return F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("same")
 
 
+def _differing(left: str, right: str) -> Column:
+    """In how many bits two entries (level, bits) differ, on the sample that suits the larger one."""
+    level, words = F.greatest(f"{left}.level", f"{right}.level"), BITS // 64
+    word = lambda side, i: F.get(f"{side}.bits", (level - F.col(f"{side}.level")) * words + i)
+    return sum((F.bit_count(word(left, i).bitwiseXOR(word(right, i))) for i in range(words)), F.lit(0))
+
+
+def _alike(left: str, right: str, percent: int) -> Column:
+    """Whether two entries (size, level, bits) can be linked, as far as their sizes and bits tell.
+
+    Two whole sets differ in at least as many shingles as bits.  For samples the
+    bound lies so far above the expected number that it fails about once in 10**8.
+    """
+    of = lambda name: (F.col(f"{left}.{name}"), F.col(f"{right}.{name}"))
+    level = F.greatest(*of("level"))
+    sampled = sum(of("size")) * ((100 - percent) / (100 + percent)) * F.pow(F.lit(0.25), level)
+    differing = _differing(left, right)
+    return (F.least(*of("size")) * 100 >= F.greatest(*of("size")) * percent) & F.when(
+        level == 0, differing * (100 + percent) <= sum(of("size")) * (100 - percent)).otherwise(
+        differing <= sampled + 6.5 * F.sqrt(sampled) + 6)
+
+
+def _with_components(table: DataFrame, links: DataFrame, node: str = "id") -> DataFrame:
+    """Set ``component`` of each row to the component of its node, or the node itself."""
+    known = components(links).select(F.col("node").alias(node), F.col("component").alias("_c"))
+    return table.drop("component").join(known, node, "left").withColumn("component", F.coalesce("_c", node)).drop("_c")
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each entry, the pair (a, b) with the fewest differing bits; ties to the smaller partner."""
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other"), "gap"),
+                                          F.struct(F.col("b").alias("id"), F.col("a").alias("other"), "gap"))).alias("e")).select("e.*")
+    best = ends.groupBy("id").agg(F.min(F.struct("gap", "other")).alias("m"))
+    return best.select(F.least("id", "m.other").alias("a"), F.greatest("id", "m.other").alias("b")).distinct()
+
+
 def _pairs(left: DataFrame, right: DataFrame, percent: int, ordered: bool) -> DataFrame:
     """Pairs (a, b), a < b, of entries that share a list and whose sizes allow a link.
 
@@ -259,43 +322,54 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85
     """Links (a, b) that connect all near duplicates among the distinct shingle sets.
 
     ``docs`` has (id, text), ``sketched`` comes from :func:`sketches`.  Every
-    returned pair reaches the threshold on its whole sets.  Pairs that a pivot
-    connects already may be absent, so the links give the right components but
-    are not all links.
+    returned pair reaches the threshold on its whole sets.  Pairs that other
+    links connect already may be absent, so the links give the right components
+    but are not all links.
     """
     entries = saved(sketched.where("size > 0 and id is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "sketch", "bits")]))
     lists = saved(_inverted_lists(entries, percent))
     lengths = lists.groupBy("key").agg(F.count("*").alias("length"), _members("id")).where("length > 1")
-    lists = lists.join(_distinct_lists(lengths), "key")
-    short = lists.where(F.col("length") <= LONG_LIST)
-    pairs = saved(_likely(_pairs(short, short, percent, True).distinct(), entries, percent))
+    lists = saved(lists.join(_distinct_lists(lengths), "key"))
+    sets = saved(full_sets(docs.join(lists.select("id").distinct(), "id", "left_semi"), width).dropDuplicates(["id"]))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return saved(_linked(_likely(pairs.select("a", "b"), entries, percent), sets, percent))
+
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.col("size") / SAMPLE) / 2)).cast("int")
+    own = Window.partitionBy("id").orderBy("length", "key").rowsBetween(Window.unboundedPreceding, -1)
+    short = lists.where(F.col("length") <= LONG_LIST).withColumn("earlier", F.collect_list("key").over(own)).join(
+        entries.select("id", "bits"), "id").withColumn("level", level)
+    pair = [F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"), _differing("l", "r").alias("gap")]
+    same_list = F.col("l.key") == F.col("r.key")
+
+    centres = short.where(F.col("length") > CENTRED_LIST).groupBy("key").agg(
+        F.max(F.struct("weight", "id", "size", "level", "bits")).alias("top")).select("key", "top.*")
+    links = confirmed(_nearest(centres.alias("l").join(
+        short.alias("r"), same_list & (F.col("l.id") != F.col("r.id")) & _alike("l", "r", percent)).select(*pair)))
+    short = saved(_with_components(short, links))
+    # a pair is taken from the first list that both are in
+    pairs = saved(short.alias("l").join(short.alias("r"), same_list & (F.col("l.id") < F.col("r.id")) & (
+        F.col("l.component") != F.col("r.component")) & _alike("l", "r", percent) & ~F.arrays_overlap(
+        "l.earlier", "r.earlier")).select(*pair))
+    links = links.unionByName(confirmed(_nearest(pairs)))
+    apart = _with_components(_with_components(pairs, links, "a").withColumnRenamed("component", "of_a"), links, "b")
+    links = links.unionByName(confirmed(apart.where("of_a != component")))
+
     long_lists = saved(lists.where(F.col("length") > LONG_LIST).drop("length"))
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("id"))
-              .unionByName(long_lists.select("id")).distinct())
-    sets = saved(full_sets(docs.join(wanted, "id", "left_semi"), width).dropDuplicates(["id"]))
-    links = [_linked(pairs, sets, percent)]
-    enough = PAIRS_AT_ONCE * entries.count()
-    for left in range(MAX_ROUNDS, 0, -1):
-        if long_lists.isEmpty():
-            break
-        found, rest, compared = _around_pivots(long_lists, sets, percent)
-        links.append(found)
+    while not long_lists.isEmpty():
+        placed = _with_components(long_lists, links)
+        mixed = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m != n")
+        found, rest, compared = _around_pivots(long_lists.join(mixed, "key", "left_semi"), sets, percent)
         rest = saved(rest)
-        open_pairs = rest.where("long").agg(F.sum(F.col("pairs") / F.col("length"))).first()[0] or 0
-        last = left == 1 or open_pairs <= enough
-        now = rest if last else rest.where("not long")
+        now = rest.where("not long")
         first = now.where("first and not linked")
         near = _pairs(first, first, percent, True).unionByName(_pairs(now.where("linked"), now.where("reach"), percent, False))
         near = near.groupBy("a", "b").agg(F.min("pivot").alias("pivot"))
-        links.append(_linked_near_pivot(_likely(near, entries, percent), compared, percent))
-        if last:
-            break
-        long_lists = rest.where("long").select("key", "id", "size", "weight")
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
+        links = saved(links.unionByName(found).unionByName(_linked_near_pivot(_likely(near, entries, percent), compared, percent)))
+        # a list of differences lacks its pivot, so lists get shorter each time
+        long_lists = saved(rest.where("long").select("key", "id", "size", "weight"))
+    return links
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
