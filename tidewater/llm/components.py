@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tidewater.llm.saved import saved
 
 
-def _stars(links: DataFrame, small: bool) -> DataFrame:
+#: Links are gathered in parts of about this many rows, so that small rounds don't write many small files.
+ROWS_AT_ONCE = 200_000
+
+
+def _stars(links: DataFrame, small: bool, parts: int) -> DataFrame:
     """Hang the neighbours of each node on the smallest node among them and itself.
 
     ``links`` holds (a, b) with b < a.  The small step moves the smaller
@@ -20,22 +24,22 @@ def _stars(links: DataFrame, small: bool) -> DataFrame:
     else:
         near = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = near.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    moved = near.join(least, "a")
+    moved = near.join(least, "a").coalesce(parts)
     if small:
         moved = moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
     else:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     moved = moved.where("a != b")
-    return moved.distinct() if small else moved
+    return moved.distinct().coalesce(parts) if small else moved
 
 
-def _settled(links: DataFrame) -> bool:
+def _settled(links: DataFrame, parts: int) -> bool:
     """Whether every node hangs on one node that itself hangs on none."""
     ends = links.select(F.explode(F.array(
         F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
         F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e")).select("e.*")
     return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
-        "up > 1 or up = 1 and down = 1").count() == 0
+        "up > 1 or up = 1 and down = 1").coalesce(parts).count() == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -48,8 +52,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("x", "y").where("x is not null and y is not null and x != y")
     links = saved(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    while not _settled(links):
-        links = saved(_stars(_stars(links, small=False), small=True))
+    parts = 1 + links.count() // ROWS_AT_ONCE
+    links = links.coalesce(parts)
+    while not _settled(links, parts):
+        links = saved(_stars(_stars(links, False, parts), True, parts))
     tree = links.toDF("node", "component")
     roots = tree.select(F.col("component").alias("node"), "component").distinct()
     return tree.unionByName(roots)

@@ -139,13 +139,12 @@ def train_on(labelled: DataFrame, id_column: str, text_column: str, label_column
              rows_per_language: int = 400, max_chars: int = 20_000) -> LanguageModel | None:
     """Fit a model on at most ``rows_per_language`` labelled rows of each language.
 
-    The rows with the smallest hash of their id are taken, among those with at
-    most ``max_chars`` characters, so the sample is bounded and the same on
+    The rows with the smallest hash of their id are taken, and of a longer text
+    the first ``max_chars`` characters, so the sample is bounded and the same on
     each run.  None if no row has both a text and a label.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                           F.col(label_column).alias("label")).where(
-        "id is not null and label is not null and text is not null").where(F.length("text").between(1, max_chars))
+    rows = labelled.select(F.col(id_column).alias("id"), F.substring(text_column, 1, max_chars).alias("text"),
+                           F.col(label_column).alias("label")).where("id is not null and label is not null and text != ''")
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     chosen = rows.select("id", "label").withColumn("n", F.row_number().over(order)).where(
         F.col("n") <= rows_per_language).select("id").distinct()

@@ -200,10 +200,13 @@ def _alike(left: str, right: str, percent: int) -> Column:
         differing <= sampled + 6.5 * F.sqrt(sampled) + 6)
 
 
-def _with_components(table: DataFrame, links: DataFrame, node: str = "id") -> DataFrame:
-    """Set ``component`` of each row to the component of its node, or the node itself."""
-    known = components(links).select(F.col("node").alias(node), F.col("component").alias("_c"))
-    return table.drop("component").join(known, node, "left").withColumn("component", F.coalesce("_c", node)).drop("_c")
+def _with_components(table: DataFrame, links: DataFrame, **nodes: str) -> DataFrame:
+    """For each ``name=node``, add the component of the node column as ``name``; without links that is the node itself."""
+    known = components(links)
+    for name, node in nodes.items():
+        own = known.select(F.col("node").alias(node), F.col("component").alias("_c"))
+        table = table.join(own, node, "left").withColumn(name, F.coalesce("_c", node)).drop("_c")
+    return table
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:
@@ -347,18 +350,17 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85
         F.max(F.struct("weight", "id", "size", "level", "bits")).alias("top")).select("key", "top.*")
     links = confirmed(_nearest(centres.alias("l").join(
         short.alias("r"), same_list & (F.col("l.id") != F.col("r.id")) & _alike("l", "r", percent)).select(*pair)))
-    short = saved(_with_components(short, links))
+    short = saved(_with_components(short, links, component="id"))
     # a pair is taken from the first list that both are in
     pairs = saved(short.alias("l").join(short.alias("r"), same_list & (F.col("l.id") < F.col("r.id")) & (
         F.col("l.component") != F.col("r.component")) & _alike("l", "r", percent) & ~F.arrays_overlap(
         "l.earlier", "r.earlier")).select(*pair))
     links = links.unionByName(confirmed(_nearest(pairs)))
-    apart = _with_components(_with_components(pairs, links, "a").withColumnRenamed("component", "of_a"), links, "b")
-    links = links.unionByName(confirmed(apart.where("of_a != component")))
+    links = links.unionByName(confirmed(_with_components(pairs, links, of_a="a", of_b="b").where("of_a != of_b")))
 
     long_lists = saved(lists.where(F.col("length") > LONG_LIST).drop("length"))
     while not long_lists.isEmpty():
-        placed = _with_components(long_lists, links)
+        placed = _with_components(long_lists, links, component="id")
         mixed = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m != n")
         found, rest, compared = _around_pivots(long_lists.join(mixed, "key", "left_semi"), sets, percent)
         rest = saved(rest)
