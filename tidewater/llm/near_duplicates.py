@@ -351,7 +351,8 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, percent: int = 85
     links = confirmed(_nearest(centres.alias("l").join(
         short.alias("r"), same_list & (F.col("l.id") != F.col("r.id")) & _alike("l", "r", percent)).select(*pair)))
     # lists have a bounded length here, so they are dealt once for both sides; a pair is taken from the first list it shares
-    short = saved(_with_components(short, links, component="id")).repartition("key")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))      # few bytes, but much to compare
+    short = saved(_with_components(short, links, component="id")).repartition(tasks, "key")
     pairs = saved(short.alias("l").join(short.alias("r"), same_list & (F.col("l.id") < F.col("r.id")) & (
         F.col("l.component") != F.col("r.component")) & _alike("l", "r", percent) & ~F.arrays_overlap(
         "l.earlier", "r.earlier")).select(*pair))
