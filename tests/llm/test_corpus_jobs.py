@@ -122,12 +122,23 @@ def test_decontamination(spark, docs, folder, rows):
     assert result(queries.decontaminate(spark, where), "doc_id", "n_words", "n_hit", "n_items", "items_sha256") == want
 
 
+def test_a_large_benchmark_is_searched_in_parts(spark):
+    from tidewater.llm.phrase_index import find_phrases, phrases
+    rng = random.Random(8)
+    items = [(f"i{i}", prose(rng, 14)) for i in range(12)] + [("short", "rare words"), (None, prose(rng, 12)), ("none", None)]
+    texts = [f"{items[i][1]} x {items[i + 1][1]} {prose(rng, 5)}" for i in range(11)] + ["see rare words", "", None, items[13][1]]
+    docs = spark.createDataFrame([(i // 2 if i % 5 else None, t) for i, t in enumerate(texts + texts[:3])], "id bigint, text string")
+    tests = spark.createDataFrame(items, "item_id string, text string")
+    whole, parts = ([tuple(r) for r in find_phrases(docs, phrases(tests, part_chars=n)).collect()] for n in (10**6, 300))
+    assert sorted(whole, key=repr) == sorted(parts, key=repr) and sum(r[2] > 0 for r in whole) > 10
+
+
 def test_phrases_with_missing_words(spark):
     from tidewater.llm import phrase_index as index
     wanted = index.phrases(spark.createDataFrame([("a", "one two three four five six")], "item_id string, text string"), width=6)
     docs = spark.createDataFrame([(1, "one two three four five six"), (2, "x one two other four five six"),
                                   (3, "one two six"), (4, "one two three four and five six")], "id bigint, text string")
-    near = index.search(index.build_index(docs, wanted), wanted, missing=1, slop=1)
+    near = index.find_phrases(docs, wanted, missing=1, slop=1)
     assert {r["id"] for r in near.where("size(items) > 0").collect()} == {1, 2, 4}
 
 
@@ -180,6 +191,16 @@ def test_shards_are_even_and_gapless(spark, docs, folder, rows):
         assert sorted(shard["slot"]) == list(range(len(shard)))
 
 
+def test_shards_are_even_when_one_text_dominates(spark, docs, folder):
+    from collections import defaultdict
+    made = [{"doc_id": i, "text": "one text that most rows repeat " * 3} for i in range(2000)]
+    made += [{"doc_id": 2000 + i, "text": f"text {i} " * 5} for i in range(300)]
+    sizes = defaultdict(int)
+    for r in queries.shard_documents(spark, folder(documents=docs(made))).collect():
+        sizes[r["shard"]] += r["size"]
+    assert len(sizes) == 24 and max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_best_fit():
     from tidewater.llm.sharding import pack
     rng = random.Random(1)
@@ -228,6 +249,34 @@ def test_blocked_urls_can_grow(spark, folder, tmp_path):
         spark.conf.unset(queries.BLOCKED_SETTING)
 
 
+def test_canonical_urls_are_blocked(spark, folder, tmp_path):
+    hidden = ["http://spam-farm.example.com:80/", "http://spam-farm.example.com./a", "http://me:pw@spam-farm.example.com/",
+              "http://new.test/%78/1", "http://new.test/a/../x/1", "http://new.test//x/./1", "http://new.test/%zz/../%78/"]
+    clean = ["http://spam-farm.example.community/", "http://new.test/x", "http://new.test/x/../y", "http://spam-farm.example.com@ok.test/"]
+    where = folder(pages=spark.createDataFrame(list(enumerate(hidden + clean)), "page_id bigint, url string"))
+    spark.createDataFrame([("NEW.test:443", "/./x/")], "host string, path string").write.parquet(f"{tmp_path}/blocked")
+    spark.conf.set(queries.BLOCKED_SETTING, f"{tmp_path}/blocked")
+    try:
+        found = queries.url_verdicts(spark, where).orderBy("page_id").collect()
+    finally:
+        spark.conf.unset(queries.BLOCKED_SETTING)
+    assert [r["verdict"] for r in found] == ["block"] * len(hidden) + ["allow"] * len(clean)
+    assert found[0]["host"] == "spam-farm.example.com:80" and found[4]["path"] == "/a/../x/1"     # as written
+
+
+def test_token_counts_of_long_words(monkeypatch):
+    from tidewater.llm import token_counts
+    rng = random.Random(3)
+    vocabulary = token_counts.Vocabulary.from_pieces({"".join(rng.choices("ab", k=k)).encode(): -rng.random() * 9
+                                                      for k in (1, 2, 3, 5) for _ in range(6)})
+    stem = "".join(rng.choices("abc", k=300)).encode()
+    words = [stem, stem[:200], stem[:150] + b"ba" * 90, b"a" * 64, b"a" * 65, b"c" * 70, b"ab"]
+    plain = token_counts._counts_by_level(words, vocabulary).tolist()
+    monkeypatch.setattr(token_counts, "PLACES", 7)
+    assert token_counts.word_counts(words, vocabulary).tolist() == plain
+    assert token_counts.word_counts([], vocabulary).tolist() == []
+
+
 def test_token_counts_equal_a_plain_search(spark):
     from tidewater.llm.token_counts import Vocabulary, word_counts
     rng = random.Random(2)
@@ -262,6 +311,19 @@ def test_pseudonyms_keep_format_and_turn_back():
     assert pseudonym("card", "4539 1488 0343 6468", key) is None and pseudonym("ip", "300.1.1.1", key) is None
 
 
+def test_pseudonyms_link_values_in_any_writing():
+    from tidewater.llm.pseudonyms import pseudonym
+    key = b"k" * 32
+    # numbers and addresses made up for the test
+    for writings in (["+1 017 555 7713", "+1 (017) 555-7713", "+10175557713"], ["+44 020 555 7713", "+440205557713"]):
+        new = [pseudonym("phone", w, key) for w in writings]
+        assert len({"".join(c for c in n if c.isdigit()) for n in new}) == 1 and new[0] != writings[0]
+        assert [pseudonym("phone", n, key, back=True) for n in new] == writings
+    new = [pseudonym("email", w, key) for w in ("Jo.Doe@Doe.example.com", "jo.doe@doe.example.com")]
+    assert new[0].lower() == new[1] and "doe" not in new[1] and new[1].endswith(".com")
+    assert pseudonym("email", new[0], key, back=True) == "Jo.Doe@Doe.example.com"
+
+
 def test_pseudonyms_beside_short_neighbours():
     from tidewater.llm.pseudonyms import pseudonym, replace_all
     key = b"k" * 32

@@ -7,21 +7,28 @@ texts contain are stored, as no other list could be asked for.
 
 A phrase is found by starting from its rarest term's list and intersecting it
 with the others, each shifted by the term's offset in the phrase.
+
+The test texts stand in the memory of each task, so a large suite is searched
+in parts of a fixed size, and the places found are united for each document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import arrays
+from tidewater.llm.saved import saved
 
 #: Bytes of text in a block of the index.
 BLOCK_BYTES = 4 << 20
-#: Test texts are matched from the memory of each task; more words than this are refused.
-MAX_TEST_WORDS = 20_000_000
+#: Characters of test texts that are searched at once.
+PART_CHARS = 4_000_000
 
 
 class Phrases:
@@ -47,18 +54,43 @@ class Phrases:
         self.terms = np.where(self.used, np.searchsorted(self.vocabulary, raw), 0)
 
 
-def phrases(tests: DataFrame, id_column: str = "item_id", text_column: str = "text", width: int = 10) -> Phrases:
-    """Read the test texts: all runs of ``width`` words, or the whole text if it has fewer.
+def phrases(tests: DataFrame, id_column: str = "item_id", text_column: str = "text", width: int = 10,
+            part_chars: int = PART_CHARS) -> Iterator[Phrases]:
+    """Read the test texts in parts: all runs of ``width`` words, or the whole text if it has fewer.
+
+    A part has about ``part_chars`` characters, or a single longer text.  There
+    is always at least one part; texts that are NULL are left out.
+    """
+    rows = tests.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text")).where("text is not null")
+    parts = max(1, -(-(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // part_chars))
+    for part in range(parts):
+        own = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toPandas()
+        yield Phrases([None if x is None or x != x else x for x in own["id"]], pa.array(own["text"], pa.string()), width)
+
+
+def find_phrases(docs: DataFrame, tests: Iterable[Phrases], missing: int = 0, slop: int = 0) -> DataFrame:
+    """Index ``docs`` (id, text) and search all parts of the test texts; the columns are those of :func:`search`.
 
-    They are held in memory, so their number is checked; a suite with more than
-    ``MAX_TEST_WORDS`` words raises ValueError and should be searched in parts.
+    Documents are indexed for one part after the other.  Repeated rows stay;
+    several documents may share an id, also NULL.
     """
-    size = tests.agg(F.sum(F.length(text_column))).first()[0] or 0
-    if size > 2 * MAX_TEST_WORDS:
-        raise ValueError(f"test texts have {size} characters; search at most {2 * MAX_TEST_WORDS} at once")
-    rows = tests.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text")).where(
-        "text is not null").toPandas()
-    return Phrases([None if x is None or x != x else x for x in rows["id"]], pa.array(rows["text"], pa.string()), width)
+    tests = iter(tests)
+    first, second = next(tests), next(tests, None)
+    if second is None:
+        return search(saved(build_index(docs, first)), first, missing, slop)
+    key = F.xxhash64("id", "text").alias("key")
+    keyed = docs.select(key.alias("id"), "text")
+    hits = sizes = None
+    for part in chain([first, second], tests):
+        found = saved(search(build_index(keyed, part), part, missing, slop).distinct())
+        sizes = found.select(F.col("id").alias("key"), "n_words") if sizes is None else sizes
+        own = found.where("n_hit > 0").select(F.col("id").alias("key"), "places", "items")
+        hits = own if hits is None else saved(hits.unionByName(own).groupBy("key").agg(
+            *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("places", "items")]))
+    none = lambda c, kind: F.coalesce(c, F.array().cast(f"array<{kind}>")).alias(c)
+    return docs.select("id", key).join(sizes, "key").join(hits, "key", "left").select(
+        "id", "n_words", F.coalesce(F.size("places"), F.lit(0)).cast("bigint").alias("n_hit"), none("items", "string"),
+        none("places", "int"))
 
 
 def build_index(docs: DataFrame, wanted: Phrases) -> DataFrame:
@@ -122,10 +154,11 @@ def _occurrences(wanted: Phrases, lists: np.ndarray, positions: np.ndarray, miss
 
 
 def search(index: DataFrame, wanted: Phrases, missing: int = 0, slop: int = 0) -> DataFrame:
-    """(id, n_words, n_hit, items) for each document of the index.
+    """(id, n_words, n_hit, items, places) for each document of the index.
 
-    ``n_hit`` counts the words inside any occurrence of a phrase, ``items`` are
-    the sorted distinct ids of the test texts that the phrases come from.  With
+    ``n_hit`` counts the words inside any occurrence of a phrase, ``places`` are
+    these words' numbers, and ``items`` the sorted distinct ids of the test
+    texts that the phrases come from.  With
     ``missing`` and ``slop`` at 0 a phrase must occur word for word; otherwise
     up to ``missing`` words may be gone and the rest may be ``slop`` places off.
     """
@@ -143,14 +176,17 @@ def search(index: DataFrame, wanted: Phrases, missing: int = 0, slop: int = 0) -
                 cover = np.zeros(first[-1] + 1, np.int64)
                 np.add.at(cover, start, 1)
                 np.add.at(cover, end, -1)
-                hits = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])
+                hit = np.flatnonzero(np.cumsum(cover[:-1]) > 0)
+                of = np.searchsorted(hit, first)
+                own = hit - np.repeat(first[:-1], np.diff(of))
                 items = [[] for _ in range(len(first) - 1)]
                 for d, owner in np.unique(np.stack([doc, wanted.owners[phrase]]), axis=1).T.tolist():
                     if wanted.ids[owner] is not None:
                         items[d].append(wanted.ids[owner])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["ids"][row].values, pa.array(np.diff(first)), pa.array(hits[first[1:]] - hits[first[:-1]]),
-                     pa.array([sorted(set(x)) for x in items], pa.list_(pa.string()))],
-                    ["id", "n_words", "n_hit", "items"])
+                    [batch["ids"][row].values, pa.array(np.diff(first)), pa.array(np.diff(of)),
+                     pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())),
+                     pa.ListArray.from_arrays(pa.array(of, pa.int32()), pa.array(own, pa.int32()))],
+                    ["id", "n_words", "n_hit", "items", "places"])
 
-    return index.mapInArrow(run, "id bigint, n_words bigint, n_hit bigint, items array<string>")
+    return index.mapInArrow(run, "id bigint, n_words bigint, n_hit bigint, items array<string>, places array<int>")

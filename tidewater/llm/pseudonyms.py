@@ -5,7 +5,9 @@ check digits, addresses and dates by their ranges).  Its characters are read as
 one number, a keyed Feistel network permutes the numbers of that format, and
 the result is written back in the same format.  Equal values get equal
 pseudonyms in all documents, different values get different ones, and whoever
-has the key can turn them back.
+has the key can turn them back.  How a value is written makes no difference:
+phone and card numbers are linked by their digits, e-mail addresses whatever
+their capital letters.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<![\w+])\+\d{9,14}(?!\w)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+#: Country calling codes of one and of two digits; all others have three.
+SHORT_CODES = ("1", "7")
+TWO_DIGIT_CODES = tuple("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+                        "81 82 84 86 90 91 92 93 94 95 98".split())
 #: How cards are usually grouped, besides in one group.
 CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
 #: Lengths of account numbers by country.
@@ -161,6 +167,17 @@ def _permute_number(kind: str, value: str, key: bytes, back: bool) -> str:
     return _refill(value, f"{plain[:2]}{98 - _iban_rest(plain[:2] + '00' + body):02d}{body}")
 
 
+def _calling_code(digits: str) -> int:
+    """The length of the country calling code that an international number starts with."""
+    return 1 if digits.startswith(SHORT_CODES) else 2 if digits.startswith(TWO_DIGIT_CODES) else 3
+
+
+def _permute_letters(text: str, key: bytes, kind: str, back: bool) -> str:
+    """Permute a text without regard to capital letters, which stay in their places."""
+    new = permute_text(text.lower(), key, kind, back)
+    return "".join(n.upper() if c.isupper() else n for c, n in zip(text, new))
+
+
 def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | None:
     """The pseudonym of a value, or None if the value is not valid for its kind."""
     if kind in ("card", "iban"):
@@ -194,12 +211,14 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
                 return new.strftime(form)
     if kind == "social" and (value[:3] in ("000", "666") or value[0] == "9" or value[4:6] == "00" or value[7:] == "0000"):
         return None
-    if kind == "email":
+    if kind == "email":      # the name, and the domain up to its last dot
         name, _, domain = value.partition("@")
-        return f"{permute_text(name, key, kind, back)}@{domain}"
-    if kind == "phone" and value[0] == "+":      # the country stays
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", value)[0]
-        return country + permute_text(value[len(country):], key, kind, back)
+        domain, _, top = domain.rpartition(".")
+        return f"{_permute_letters(name, key, kind, back)}@{_permute_letters(domain, key, 'domain', back)}.{top}"
+    if kind == "phone":
+        digits = "".join(c for c in value if c.isdigit())
+        code = _calling_code(digits) if value[0] == "+" else 0      # the country stays
+        return _refill(value, digits[:code] + permute_text(digits[code:], key, kind, back))
     return permute_text(value, key, kind, back)
 
 

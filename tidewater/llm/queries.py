@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,8 +59,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.range(1).select(entries).select("e.*")
     more = spark.conf.get(BLOCKED_SETTING, None)
     if more:
+        path = url_filter.canonical_path(F.col("path"))
         listed = listed.unionByName(spark.read.parquet(more).where("host is not null").select(
-            F.lower("host").alias("host"), F.when(F.col("path") != "/", F.col("path")).otherwise("").alias("path"),
+            url_filter.canonical_host(F.lower("host")).alias("host"), F.when(path != "/", path).otherwise("").alias("path"),
             F.lit("block").alias("verdict"), F.lit(1).alias("rank")))
     judged = url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), listed)
     rule = F.when(F.col("listed.rank") == 0, F.concat("listed.host", "listed.path"))
@@ -80,7 +82,7 @@ def decontaminate(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in a ten-word run of a benchmark item."""
     wanted = phrase_index.phrases(read_table(spark, folder, "benchmark"))
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
-    found = phrase_index.search(saved(phrase_index.build_index(docs, wanted)), wanted)
+    found = phrase_index.find_phrases(docs, wanted)
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
@@ -90,6 +92,8 @@ def decontaminate(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymise(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
     key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        logging.getLogger(__name__).warning("%s is not set: anyone can turn these pseudonyms back", KEY_SETTING)
     docs = read_table(spark, folder, "documents").select(
         "doc_id", pseudonyms.pseudonymised(F.col("text"), key).alias("new"))
     return docs.select("doc_id", "new.text", "new.n_replaced", "new.kinds")

@@ -100,7 +100,8 @@ def shard_of(docs: DataFrame, size: Column, group: Column, spread: Column, shard
 
     Rows with an equal ``group`` (a string or binary value) stay together,
     unless a group is larger than a shard: then it is dealt by the hash of
-    ``spread`` into as few parts as fit.  Sizes are whole numbers above 0.
+    ``spread`` into parts as small as parcels, and best fit fills one shard
+    after the other with them.  Sizes are whole numbers above 0.
     The order of rows and reruns change nothing.  An empty table stays empty.
     """
     rows = docs.select(group.alias("g"), size.alias("size"), spread.alias("spread"))
@@ -109,7 +110,7 @@ def shard_of(docs: DataFrame, size: Column, group: Column, spread: Column, shard
     capacity = max(1, -(-total // shards))
     parcel = capacity / PARCELS
     large = groups.where(F.col("bytes") > parcel / 2).select(
-        "g", F.ceil(F.col("bytes") / capacity).cast("int").alias("parts"))
+        "g", F.when(F.col("bytes") > capacity, F.ceil(F.col("bytes") / parcel)).otherwise(1).cast("int").alias("parts"))
 
     def itemised(table: DataFrame, g: Column, s: Column) -> DataFrame:
         small = F.concat(F.lit("parcel "), F.pmod(F.xxhash64(g), F.lit(shards * PARCELS)).cast("string"))

@@ -3,7 +3,8 @@
 A word is cut into the pieces with the best sum of scores.  The best score of a
 prefix doesn't depend on what follows, so all words of a batch go into one trie
 and each shared prefix is scored once.  The trie is walked level by level: one
-numpy step scores all prefixes of the same length.
+numpy step scores all prefixes of the same length.  Long words are few on a
+level, so they have a trie of their own that is walked word by word.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from tidewater.llm import arrays
 WORD_START = "▁".encode()
 #: Words are looked up in tries of about so many bytes of text.
 TRIE_BYTES = 4 << 20
+#: Words of more bytes are scored one after the other.
+LONG_WORD = 64
+#: Places of a long word at which pieces are looked up at once.
+PLACES = 1 << 16
 
 
 @dataclass
@@ -82,6 +87,57 @@ def _hash(piece: bytes) -> int:
 
 def word_counts(words: list[bytes] | np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """The number of pieces in the best cut of each of the distinct ``words``; ties take fewer pieces."""
+    out = np.zeros(len(words), np.int64)
+    long = np.array([len(w) > LONG_WORD for w in words], bool)
+    for chosen, count in ((np.flatnonzero(~long), _counts_by_level), (np.flatnonzero(long), _counts_by_word)):
+        if len(chosen):
+            out[chosen] = count([words[i] for i in chosen], vocabulary)
+    return out
+
+
+def _counts_by_word(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
+    """Walk the trie depth first: each word goes on from the prefix it shares with the one before it.
+
+    Takes time in proportion to the bytes of the words, however long they are.
+    """
+    out, before = np.zeros(len(words), np.int64), np.zeros(0, np.uint8)
+    scores, counts = [0.0], [0]
+    for i in sorted(range(len(words)), key=words.__getitem__):
+        data = np.frombuffer(words[i], np.uint8)
+        both = min(len(data), len(before))
+        differ = np.flatnonzero(data[:both] != before[:both])
+        shared = int(differ[0]) if len(differ) else both
+        del scores[shared + 1:], counts[shared + 1:]
+        sums = _prefix_sums(data)
+        for done in range(shared, len(data), PLACES):
+            last = min(done + PLACES, len(data))
+            for pieces in _pieces_by_end(sums, done, last, vocabulary):
+                score, count = scores[-1] + vocabulary.byte_score, counts[-1] + 1
+                for length, piece in pieces:
+                    new, n = scores[-length] + piece, counts[-length] + 1
+                    if new > score + 1e-9 or (new > score - 1e-9 and n < count):
+                        score, count = new, n
+                scores.append(score)
+                counts.append(count)
+        out[i], before = counts[-1], data
+    return out
+
+
+def _pieces_by_end(sums: np.ndarray, done: int, last: int, vocabulary: Vocabulary) -> list[list[tuple[int, float]]]:
+    """For each end after ``done`` up to ``last`` the (length, score) of the pieces that end there, short ones first."""
+    found = [[] for _ in range(last - done)]
+    for length in vocabulary.lengths.tolist():
+        end = np.arange(max(length, done + 1), last + 1)
+        if len(end):
+            score = vocabulary.score(_span_hash(sums, end - length, end))
+            hit = np.flatnonzero(score > -np.inf)
+            for at, piece in zip((end[hit] - done - 1).tolist(), score[hit].tolist()):
+                found[at].append((length, piece))
+    return found
+
+
+def _counts_by_level(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
+    """Walk the trie level by level, all prefixes of a length at once."""
     order = np.argsort(np.array(words, object), kind="stable")
     sizes = np.array([len(words[i]) for i in order], np.int64)
     data = np.frombuffer(b"".join(words[i] for i in order), np.uint8)

@@ -6,6 +6,9 @@ without a path.  Each URL therefore asks for the entries
 of all its host endings and of its path cut to the lengths that occur in the
 list.  A Bloom filter passes the few questions that may have an answer, and a
 hash join with the list settles them.
+
+Entries of rank 0 are rules for URLs as they are written.  All others name
+canonical URLs: user names, ports, escapes and detours in a path hide nothing.
 """
 
 from __future__ import annotations
@@ -38,6 +41,24 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.when((F.locate("://", url) > 0) & (at > 0), F.substring(rest, at, F.length(rest))), F.lit(""))
 
 
+def canonical_host(host: Column) -> Column:
+    """A lower-case host without user name, port and outer dots."""
+    return F.btrim(F.regexp_replace(F.substring_index(host, "@", -1), F.lit(r":\d*$"), F.lit("")), F.lit("."))
+
+
+def canonical_path(path: Column) -> Column:
+    """The path with its escapes resolved once, and without empty, ``.`` and ``..`` steps; an empty one is ``/``."""
+    whole = F.regexp_replace(F.replace(path, F.lit("+"), F.lit("%2B")), F.lit("%(?![0-9A-Fa-f]{2})"), F.lit("%25"))
+    plain = F.when(F.locate("%", path) > 0, F.coalesce(F.try_url_decode(whole), path)).otherwise(path)
+    steps = F.aggregate(
+        F.split(plain, "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step.isin("", "."), done).otherwise(F.concat(done, F.array(step))))
+    direct = F.concat(F.lit("/"), F.array_join(steps, "/"),
+                      F.when(F.regexp_like(plain, F.lit(r"/\.{0,2}$")) & (F.size(steps) > 0), F.lit("/")).otherwise(""))
+    return F.when(F.regexp_like(plain, F.lit(r"//|/\.{1,2}(/|$)")), direct).when(plain == "", F.lit("/")).otherwise(plain)
+
+
 def _after_scheme(url: Column) -> Column:
     return F.substring(url, F.locate("://", url) + 3, F.length(url))
 
@@ -70,6 +91,8 @@ def judge_urls(pages: DataFrame, entries: DataFrame, url_column: str = "url") ->
     """Add host, path, entry, verdict and its kind for the longest list entry that covers each URL.
 
     ``entries`` has (host, path, verdict, rank); a path is empty or starts with a slash.
+    Entries of rank 0 are compared with the host and path as written, those of
+    other ranks, which should be canonical, with the canonical ones.
     Among the entries that cover a URL the one with the smallest rank wins, then
     the longest, then the one with the longest host.  Adds the struct ``listed``
     (host, path, verdict, rank), NULL if no entry covers the URL.  A URL that is
@@ -81,19 +104,27 @@ def judge_urls(pages: DataFrame, entries: DataFrame, url_column: str = "url") ->
     lengths = [r[0] for r in entries.select(F.length("path")).distinct().collect()]   # as many as path lengths exist
     blocks = min(MOST_BLOCKS, 1 << max(0, (count // 4)).bit_length())
     pages = pages.withColumn("host", host_of(F.col(url_column))).withColumn("path", path_of(F.col(url_column)))
-    asked = pages.select("host", "path").where("host != ''").distinct()
-    labels = F.split("host", r"\.")
+    form = lambda host, path, rules, lists: F.struct(host.alias("host"), path.alias("path"), F.lit(rules).alias("rules"),
+                                                     F.lit(lists).alias("lists"))
+    host, path, plain_host, plain_path = F.col("host"), F.col("path"), F.col("plain.host"), F.col("plain.path")
+    forms = F.when((host == plain_host) & (path == plain_path), F.array(form(host, path, True, True))).otherwise(
+        F.array(form(host, path, True, False), form(plain_host, plain_path, False, True)))
+    asked = pages.select("host", "path").where("host != ''").distinct().withColumn(
+        "plain", F.struct(canonical_host(host).alias("host"), canonical_path(path).alias("path")))
+    labels = F.split("f.host", r"\.")
     endings = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
-    starts = F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in sorted(lengths)])
-    asked = (asked.select("host", "path", F.explode(endings).alias("h"), starts.alias("starts"))
-             .select("host", "path", "h", F.explode("starts").alias("p")).where("p is not null")
+    starts = F.array(*[F.when(F.length("f.path") >= n, F.substring("f.path", 1, n)) for n in sorted(lengths)])
+    asked = (asked.select("host", "path", F.explode(forms).alias("f"))
+             .select("host", "path", "f.rules", "f.lists", F.explode(endings).alias("h"), starts.alias("starts"))
+             .select("host", "path", "rules", "lists", "h", F.explode("starts").alias("p")).where("p is not null")
              .withColumn("key", F.xxhash64("h", "p")))
     word = F.get(_filter_words(entries, blocks), _block(F.col("key"), blocks).cast("int"))
     possible = asked.where(word.bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")))
     listed = entries.select(F.col("host").alias("h"), F.col("path").alias("p"), "verdict", "rank")
     size = F.length("h") + F.length("p")
-    found = possible.join(listed, ["h", "p"]).groupBy("host", "path").agg(
+    fits = F.when(F.col("rank") == 0, F.col("rules")).otherwise(F.col("lists"))
+    found = possible.join(listed, ["h", "p"]).where(fits).groupBy("host", "path").agg(
         F.min(F.struct("rank", (-size).alias("size"), (-F.length("h")).alias("host_size"), "h", "p", "verdict")).alias("w"))
     found = found.select("host", "path", F.struct(F.col("w.h").alias("host"), F.col("w.p").alias("path"),
                                                   F.col("w.verdict").alias("verdict"),
