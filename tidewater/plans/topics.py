@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_iso_ts
@@ -284,13 +284,17 @@ def validated_transactions(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
     return validate_rules(parse_transactions(landed), transaction_rules(as_of))
 
 
+def transaction_versions(valid: DataFrame) -> DataFrame:
+    """Every version of each transaction with trimmed upper-case codes, cents-rounded amount and event date."""
+    return (valid.withColumn("currency", clean_code("currency")).withColumn("status", clean_code("status"))
+            .withColumn("channel", clean_code("channel")).withColumn("transaction_type", clean_code("transaction_type"))
+            .withColumn("amount", round_half_up("amount", 2))
+            .withColumn("event_date", F.to_date("event_ts")))
+
+
 def latest_transactions(valid: DataFrame) -> DataFrame:
     """As :func:`standardize_transactions`, with the columns that tell which of two versions is newer."""
-    df = (valid.withColumn("currency", clean_code("currency")).withColumn("status", clean_code("status"))
-          .withColumn("channel", clean_code("channel")).withColumn("transaction_type", clean_code("transaction_type"))
-          .withColumn("amount", round_half_up("amount", 2))
-          .withColumn("event_date", F.to_date("event_ts")))
-    df = dedup_latest(df, ["transaction_id"], VERSION_ORDER)
+    df = dedup_latest(transaction_versions(valid), ["transaction_id"], VERSION_ORDER)
     hashed = md5_join(["transaction_id", "account_id", "amount", "status", "event_ts"], schema=df.schema)
     return df.withColumn("row_hash", hashed).select(*CLEANSED_TXN_COLUMNS, *VERSION_ORDER[1:])
 
@@ -312,6 +316,31 @@ def daily_fact(cleansed: DataFrame) -> DataFrame:
         F.max("event_ts").alias("latest_event_ts")).withColumn("load_ts", F.current_timestamp())
 
 
+def daily_restatement(versions: DataFrame) -> DataFrame:
+    """How the figures of each day, currency and status changed after the day closed at midnight.
+
+    ``versions`` are those of :func:`transaction_versions`.  The first figures of
+    a day rest on what the broker had by its end, the final ones on everything.
+    A version counts in a day's first figures if it came in time and no newer
+    version of its transaction did; so one window over each transaction's
+    versions tells both, and its sort is the only one.
+    """
+    newest_first = Window.partitionBy("transaction_id").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    closes = F.date_add("event_date", 1).cast("timestamp")
+    newer_came = F.coalesce(F.min("kafka_ts").over(newer) < closes, F.lit(False))
+    marked = versions.select(
+        "transaction_id", "event_date", "currency", "status", "amount",
+        (F.row_number().over(newest_first) == 1).alias("final"), ((F.col("kafka_ts") < closes) & ~newer_came).alias("first"))
+    group = ["event_date", "currency", "status"]
+    each = marked.where("first or final").groupBy("transaction_id", *group).agg(
+        *[F.max(F.when(F.col(side), F.col("amount"))).alias(side) for side in ("first", "final")])
+    total = lambda side: F.coalesce(exact_sum(side), F.lit(0.0)).alias(f"{side}_total")
+    return each.groupBy(*group).agg(
+        F.count("first").alias("first_count"), total("first"), F.count("final").alias("final_count"), total("final"),
+        F.count_if(F.col("first").isNull()).alias("late_count"), F.count_if(F.col("final").isNull()).alias("left_count"))
+
+
 def account_days(cleansed: DataFrame) -> DataFrame:
     """What the last transaction of each account and day says about the account."""
     daily = dedup_latest(cleansed, ["account_id", "event_date"], ["event_ts", "transaction_id"])
@@ -463,6 +492,12 @@ def reconcile_daily_fact(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_totals(cleansed, "amount", daily_fact(cleansed), "total_amount", "transaction_count")
 
 
+def daily_fact_restatement(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """First and final transaction figures of each day, with how many transactions came late or left."""
+    landed, _ = landed_and_dead(spark, root)
+    return daily_restatement(transaction_versions(validated_transactions(landed, as_of).where(F.col("is_valid"))))
+
+
 def extended_dq_rules(spark: SparkSession, root: str) -> DataFrame:
     landed, _ = landed_and_dead(spark, root)
     return extended_checks(landed, target_table(spark, root, "accounts_history"))

@@ -32,3 +32,9 @@ def sized_broadcast(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     join that adaptive execution can still turn into a broadcast.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def computed_once(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Compute a small aggregate now and broadcast its rows; one with more than ``max_rows`` rows stays as it is."""
+    rows = df.limit(max_rows + 1).collect()
+    return df if len(rows) > max_rows else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
