@@ -129,3 +129,16 @@ def test_untouched_days_are_not_read(spark, tmp_path):
     days = spark.range(5).select(F.col("id").cast("int").alias("day"), F.lit(1).alias("n"))
     tables.commit(0, {"t": Change(days, "day", range(5))})
     assert {f.split("day=")[1][0] for f in tables.read("t", DAYS, [1, 3]).inputFiles()} == {"1", "3"}
+
+
+def test_a_lookup_opens_the_folders_of_its_days_only(spark, tmp_path):
+    log = f"{tmp_path}/log"
+    batch = lambda *days: spark.createDataFrame([("t", day, day * 10) for day in days], "topic string, day int, n int")
+    append_once(batch(1, 2), log, 0, ["topic", "day"])
+    held = stream_tables.LogPartitions(spark, log, "day")          # as after a restart
+    append_once(batch(2, 3), log, 1, ["topic", "day"])
+    held.add(1)
+    found = held.read("topic string, day int, n int", [2, 9])
+    assert [tuple(r) for r in found.collect()] == [("t", 2, 20)] * 2
+    assert {f.split("day=")[1].split("/")[0] for f in found.inputFiles()} == {"2"}
+    assert held.read("n int", [9]) is None

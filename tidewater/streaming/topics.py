@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import dq_metrics
 from ..plans import topics
 from .jobs import topic_stream
-from .tables import Change, MergedTables, append_once, names, read_log, run_stream, stream_log, values_of
+from .tables import Change, LogPartitions, MergedTables, append_once, names, read_log, run_stream, stream_log, values_of
 
 LANDING = (
     "msg_id string, kafka_topic string, kafka_partition int, kafka_offset bigint, "
@@ -53,19 +53,20 @@ def land_messages(spark: SparkSession, messages: str, base: str, mode: str = "ba
     """Land the messages that arrive as files in the folder ``messages``, one file for each batch.
 
     The files are cut to 50,000 offsets by what delivers them.  A message that
-    comes again in a later batch is looked up among those of its topic and day.
+    comes again in a later batch is looked up among those of its day, and only
+    batches with messages of that day are opened.
     """
+    held = LogPartitions(spark, f"{base}/landing", "kafka_date")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        landed, dead = topics.land(df)
-        landed = landed.persist()
-        held = read_log(spark, f"{base}/landing", LANDING)
-        held = held.where(F.col("kafka_date").isin(values_of(landed, "kafka_date"))
-                          & F.col("kafka_topic").isin(values_of(landed, "kafka_topic")))
-        new = landed.join(held.select("msg_id"), "msg_id", "left_anti").select(*names(LANDING))
+        checked = topics.envelope(df).persist()
+        landed, dead = topics.split_landed(checked)
+        earlier = held.read(LANDING, values_of(landed, "kafka_date"))
+        new = landed.join(earlier.select("msg_id"), "msg_id", "left_anti") if earlier is not None else landed
         append_once(dead.select(*names(DEAD_LETTERS)), f"{base}/dead_letters/landing", batch_id, ["kafka_date"])
-        append_once(new, f"{base}/landing", batch_id, ["kafka_topic", "kafka_date"])
-        landed.unpersist()
+        append_once(new.select(*names(LANDING)), f"{base}/landing", batch_id, ["kafka_topic", "kafka_date"])
+        held.add(batch_id)
+        checked.unpersist()
 
     schema = spark.read.parquet(messages).schema
     return run_stream(topic_stream(spark, messages, schema), batch, "topic_landing", base, mode, "30 seconds")
