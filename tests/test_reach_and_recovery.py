@@ -111,3 +111,15 @@ def test_cost_anomalies_by_group(spark):
     assert len(rows) == 25 and [r["cost_amount"] for r in rows if r["is_anomaly"]] == [500.0]
     assert {r["z_score"] for r in rows if r["asset_category"] != "a"} == {0.0}
     assert next(r["z_score"] for r in rows if r["is_anomaly"]) == pytest.approx(4.3644, abs=1e-3)
+
+
+def test_events_outside_all_perimeters_are_not_carried_along(spark, tmp_path):
+    """The events are read once, and come back only where a perimeter holds them."""
+    rows = [("e1", "d1", 10.5, 20.5), ("e2", "d1", 10.5, 25.0), ("e3", "d2", 10.6, 20.6)]
+    spark.createDataFrame(rows, "event_id string, device_id string, latitude double, longitude double").write.parquet(f"{tmp_path}/e")
+    square = "POLYGON ((20 10, 21 10, 21 11, 20 11, 20 10))"
+    pois = spark.createDataFrame([("p2", " Residential", square), ("p1", "commercial", square)],
+                                 "poi_id string, poi_category string, polygon_wkt string")
+    found = poi.events_in_areas(spark.read.parquet(f"{tmp_path}/e"), pois, keep=("device_id",))
+    assert {tuple(r) for r in found.collect()} == {("e1", "d1", 2, "home", "p2"), ("e3", "d2", 2, "home", "p2")}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
