@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -123,3 +124,14 @@ def test_events_outside_all_perimeters_are_not_carried_along(spark, tmp_path):
     found = poi.events_in_areas(spark.read.parquet(f"{tmp_path}/e"), pois, keep=("device_id",))
     assert {tuple(r) for r in found.collect()} == {("e1", "d1", 2, "home", "p2"), ("e3", "d2", 2, "home", "p2")}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_many_campaigns_get_more_tasks(spark, monkeypatch):
+    """Each day of a device meets all campaigns in one task, so the tasks grow in number with both."""
+    monkeypatch.setattr(audience, "MATCHES_PER_TASK", 10, raising=False)
+    events = [(f"e{i}", f"d{i}", dt.datetime(2024, 1, 1), ["a"]) for i in range(30)]
+    campaigns = [(f"c{i}", dt.date(2024, 1, 1), None, ["a"]) for i in range(10)]
+    found = audience.campaign_metrics(
+        spark.createDataFrame(events, "event_id string, device_id string, event_ts timestamp, segments array<string>"),
+        spark.createDataFrame(campaigns, "campaign_id string, start_date date, end_date date, target_segments array<string>"))
+    assert re.search(r"hashpartitioning\(device_id#\d+, 30\)", found._jdf.queryExecution().executedPlan().toString())
