@@ -38,6 +38,8 @@ RAW_COLUMNS = ["event_id", "device_id", "cell_site_id", "latitude", "longitude",
 
 #: Files are read however late they arrive.  The price is that the stream's driver remembers every path it has seen.
 ANY_AGE = "36500d"
+#: Ids and hashes are hexadecimal text, of which this codec needs half as much room as Spark's default.
+CODEC = "zstd"
 
 
 def _trigger(writer, mode: str, interval: str):
@@ -78,7 +80,7 @@ def ingest_event_files(spark: SparkSession, landing_root: str, table_path: str,
     """Stream landed files into the raw events table (partitioned by ingest date) and return it."""
     stream = with_audit(event_file_stream(spark, landing_root, max_files)).select(*RAW_COLUMNS)
     q = _trigger(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-                 .option("path", table_path).partitionBy("ingest_date").outputMode("append"), mode, "30 seconds")
+                 .option("path", table_path).option("compression", CODEC).partitionBy("ingest_date").outputMode("append"), mode, "30 seconds")
     query = q.start()
     if mode == "batch":
         query.awaitTermination()
