@@ -7,7 +7,7 @@ import pytest
 from tidewater.streaming import jobs
 
 
-@pytest.mark.parametrize("stream", [jobs.ingest_event_files])
+@pytest.mark.parametrize("stream", [jobs.ingest_event_files, jobs.dedup_event_stream])
 def test_event_files_are_densely_compressed(spark, tmp_path, stream):
     landing, table = tmp_path / "landing", tmp_path / "table"
     landing.mkdir()

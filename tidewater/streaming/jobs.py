@@ -96,7 +96,7 @@ def dedup_event_stream(spark: SparkSession, landing_root: str, out_path: str, ch
     def batch(df: DataFrame, batch_id: int) -> None:
         first = dedup_first(df.where(F.col("event_id").isNotNull()).select(*cols), ["event_id"],
                             ["file_modified", "source_file"])
-        first.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        first.write.mode("overwrite").option("compression", CODEC).parquet(f"{out_path}/batch_id={batch_id}")
 
     q = _trigger(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), mode, "30 seconds")
     query = q.start()
