@@ -110,16 +110,19 @@ def signal_quantiles(cleansed: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def neighbour_counts(cleansed: DataFrame) -> DataFrame:
     """Events per resolution-9 cell, and events and distinct devices over the cell and its six neighbours.
 
-    Events are reduced to (cell, device) counts before being replicated to
-    the seven cells they contribute to.
+    Events are reduced to (cell, device) counts.  Only the totals of cells go to
+    their neighbours; a device's cells are gathered first, so that each cell near
+    them counts the device once without pairs of all near cells and devices.
     """
     cells = with_hex_cells(cleansed, (9,))
     pairs = cells.groupBy("hex_res9", "device_id").agg(F.count(F.lit(1)).alias("_n"))
     own = pairs.groupBy("hex_res9").agg(F.sum("_n").cast("long").alias("events"))
-    spread = pairs.withColumn("_target", F.explode(neighbour_cells("hex_res9")))
-    ring = spread.groupBy("_target").agg(F.sum("_n").cast("long").alias("ring_events"),
-                                         F.countDistinct("device_id").alias("ring_devices"))
-    out = own.join(ring.withColumnRenamed("_target", "hex_res9"), "hex_res9")
+    ring = own.select(F.explode(neighbour_cells("hex_res9")).alias("hex_res9"), "events").groupBy("hex_res9").agg(
+        F.sum("events").cast("long").alias("ring_events"))
+    visited = pairs.where("device_id is not null").groupBy("device_id").agg(F.collect_list("hex_res9").alias("_cells"))
+    near = F.array_distinct(F.flatten(F.transform("_cells", lambda cell: neighbour_cells(cell))))
+    devices = visited.select(F.explode(near).alias("hex_res9")).groupBy("hex_res9").agg(F.count(F.lit(1)).alias("ring_devices"))
+    out = own.join(ring, "hex_res9").join(devices, "hex_res9", "left").fillna(0, ["ring_devices"])
     lat, lon = cell_centre("hex_res9")
     return out.select("hex_res9", "events", "ring_events", "ring_devices",
                       lat.alias("centre_lat"), lon.alias("centre_lon"))
