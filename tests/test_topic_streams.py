@@ -142,3 +142,20 @@ def test_a_lookup_opens_the_folders_of_its_days_only(spark, tmp_path):
     assert [tuple(r) for r in found.collect()] == [("t", 2, 20)] * 2
     assert {f.split("day=")[1].split("/")[0] for f in found.inputFiles()} == {"2"}
     assert held.read("n int", [9]) is None
+
+
+def test_a_small_batch_is_cached_in_few_partitions(spark, tmp_path):
+    deliver(spark, f"{tmp_path}/in", BATCHES[0], 0)
+    sizes, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        def batch(df, batch_id):
+            cached = df.dropDuplicates(["offset"]).persist()
+            sizes.append((cached.count(), cached.rdd.getNumPartitions()))
+            cached.unpersist()
+
+        stream = spark.readStream.schema(MESSAGES).parquet(f"{tmp_path}/in/*")
+        stream_tables.run_stream(stream, batch, "small", str(tmp_path), "batch", "1 second")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sizes == [(11, 1)]
