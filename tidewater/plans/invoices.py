@@ -9,7 +9,7 @@ with the theoretical contract cost of the supplier's assets for the month.
 from __future__ import annotations
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_from
@@ -141,13 +141,17 @@ def extract_by_config(routed: DataFrame, configs: list[Row]) -> DataFrame:
         clean_amount(field["total_amount"]).alias("total_amount"))
 
 
+def variance_pct(actual: Column, theoretical: Column) -> Column:
+    """How far an invoiced cost lies above the theoretical one, as a fraction of it."""
+    return F.when(theoretical != 0, F.try_divide(actual - theoretical, theoretical))
+
+
 def contract_variance(invoices: DataFrame, assets: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Each invoice against each contract asset of its supplier and month (the fan-out is intended)."""
     a = assets.select("supplier_id", "billing_period", "asset_id", "asset_type", "region",
                       F.col("theoretical_monthly_cost").alias("theoretical_cost"))
     joined = invoices.join(a, ["supplier_id", "billing_period"])
-    theo, actual = F.col("theoretical_cost"), F.col("actual_invoiced_cost")
-    pct = F.when(theo != 0, F.try_divide(actual - theo, theo))
+    pct = variance_pct(F.col("actual_invoiced_cost"), F.col("theoretical_cost"))
     action = (F.when(F.col("variance_pct") > tolerance, "RECALCULATE")
               .when(F.col("variance_pct") < -tolerance, "UNDERBILLED").otherwise("WITHIN_TOLERANCE"))
     return (joined.withColumn("actual_invoiced_cost", F.col("total_amount"))
@@ -157,13 +161,48 @@ def contract_variance(invoices: DataFrame, assets: DataFrame, tolerance: float =
                     "contract_action"))
 
 
-def contract_summary(analysis: DataFrame) -> DataFrame:
-    return (analysis.groupBy("supplier_id", "invoice_type", "billing_period").agg(
-        F.count(F.lit(1)).alias("contract_lines"),
-        F.sum("theoretical_cost").alias("total_theoretical"),
-        F.sum("actual_invoiced_cost").alias("total_actual"),
-        round_half_up(F.avg("variance_pct") * 100, 2).alias("avg_variance_pct"),
-        F.count_if(F.col("contract_action") == "RECALCULATE").alias("recalculate_count"))
+def recalculations(invoices: DataFrame, assets: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """(supplier_id, invoice_type, billing_period, recalculate_count): how many lines of an invoice and an asset exceed the tolerance.
+
+    An asset's lines exceed it from a certain amount on, so each invoice counts
+    the assets whose amount lies below its own, in one sorted pass over the month.
+    """
+    month, theo = ["supplier_id", "billing_period"], F.col("theoretical_monthly_cost")
+    near = F.abs(theo) * (1 + tolerance)
+    # the comparison is one of rounded numbers, so the doubles next to the limit are tried (steps are finer than they are)
+    doubles = F.transform(F.sequence(F.lit(-8), F.lit(8)), lambda k: near + near * k * 2.0 ** -53)
+    limit = F.when(F.isnan(variance_pct(F.lit(0.0), theo)), F.lit(float("-inf"))).otherwise(
+        F.array_min(F.filter(doubles, lambda x: variance_pct(x, F.abs(theo)) > tolerance)))
+    limits = assets.where(theo != 0).select(
+        *month, F.lit(None).cast("string").alias("invoice_type"), (theo > 0).alias("owed"), limit.alias("amount"), F.lit(1).alias("n"))
+    # against a negative cost, both sides change their sign
+    amount = F.col("total_amount")
+    sides = F.array(F.struct(F.lit(True).alias("owed"), amount.alias("amount")), F.struct(F.lit(False).alias("owed"), (-amount).alias("amount")))
+    amounts = invoices.where(amount.isNotNull()).select(*month, "invoice_type", F.inline(sides)).withColumn("n", F.lit(0))
+    below = F.sum("n").over(Window.partitionBy(*month, "owed").orderBy("amount"))
+    return (limits.unionByName(amounts).withColumn("below", below).where("invoice_type is not null")
+            .groupBy("supplier_id", "invoice_type", "billing_period").agg(F.sum("below").alias("recalculate_count")))
+
+
+def contract_summary(invoices: DataFrame, assets: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """What the lines of :func:`contract_variance` add up to for each supplier, invoice type and month.
+
+    There is a line for each invoice with each asset of the month, so their number
+    grows with the product of both.  The mean variance of an asset's lines is that
+    of the mean invoice; hence only one invoice of each type meets the assets.
+    """
+    key = ["supplier_id", "invoice_type", "billing_period"]
+    types = invoices.groupBy(*key).agg(
+        F.count("*").alias("invoices"), F.sum("total_amount").alias("invoiced"), F.avg("total_amount").alias("total_amount"))
+    mean = types.select(*key, "total_amount", *[F.lit(None).cast("string").alias(c) for c in ("source_file", "invoice_number")])
+    lines = contract_variance(mean, assets, tolerance).groupBy(*key).agg(
+        F.count("*").alias("assets"), F.sum("theoretical_cost").alias("theoretical"), F.avg("variance_pct").alias("variance"))
+    return (lines.join(types, key).join(recalculations(invoices, assets, tolerance), key, "left").select(
+        *key, (F.col("invoices") * F.col("assets")).alias("contract_lines"),
+        (F.col("theoretical") * F.col("invoices")).alias("total_theoretical"),
+        (F.col("invoiced") * F.col("assets")).alias("total_actual"),
+        round_half_up(F.col("variance") * 100, 2).alias("avg_variance_pct"),
+        F.coalesce("recalculate_count", F.lit(0)).cast("bigint").alias("recalculate_count"))
         .orderBy(F.col("avg_variance_pct").desc_nulls_last()))
 
 
@@ -210,7 +249,7 @@ def contract_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_summary_report(spark: SparkSession, root: str) -> DataFrame:
-    return contract_summary(contract_variance(_invoices(spark, root), read_table(spark, root, "contract_assets")))
+    return contract_summary(_invoices(spark, root), read_table(spark, root, "contract_assets"))
 
 
 def invoice_vs_cost_reconciliation(spark: SparkSession, root: str) -> DataFrame:
